@@ -30,8 +30,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if isinstance(v, int):
-        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "toArray"):
+        return tuple(_norm(float(x)) for x in v.toArray())
     return v
 
 
