@@ -101,6 +101,36 @@ def auc_by_contract(spark: SparkSession, data_dir: str, model_name: str = "churn
     return spark.createDataFrame(rows, "contract string, records bigint, positives bigint, auc double")
 
 
+def churn_lift_by_decile(spark: SparkSession, data_dir: str, model_name: str = "churn_classifier",
+                         stage: str = "Production", relative_error: float = 0.0001) -> DataFrame:
+    """Churn rate and lift per score decile of the production model (decile 1 holds the highest scores).
+
+    Decile bounds are approximate quantiles of the scores (a fixed-size sketch
+    per task), then one aggregation counts each decile: no global sort and no
+    single-task ranking.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    version = version_in_stage(load(spark, data_dir, "model_registry"), model_name, stage)
+    scored = score_version(spark, data_dir, model_name, version).select(
+        "predictions", label().alias("label")).cache()
+    try:
+        bounds = scored.approxQuantile("predictions", [q / 10 for q in range(1, 10)], relative_error)
+        splits = [-float("inf")] + sorted(set(bounds)) + [float("inf")]
+        buckets = Bucketizer(splits=splits, inputCol="predictions", outputCol="bucket").transform(scored)
+        overall = scored.agg(F.avg("label")).first()[0]
+        per = buckets.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("label") == 1).alias("churned"),
+            F.min("predictions").alias("min_score"), F.max("predictions").alias("max_score"))
+        top = len(splits) - 2
+        return per.select(
+            (F.lit(top) - F.col("bucket") + 1).cast("int").alias("decile"), "records", "churned",
+            (F.col("churned") / F.col("records")).alias("churn_rate"),
+            (F.col("churned") / F.col("records") / F.lit(overall)).alias("lift"), "min_score", "max_score")
+    finally:
+        scored.unpersist()
+
+
 # Reference SQL (DuckDB dialect): walk each tree with a recursive query, for testing.
 
 _SCORABLE_SQL = """complete AS (

@@ -51,3 +51,12 @@ def test_auc_small_cases(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "s double, y int")
     assert auc(df, "s", "y") == pytest.approx(0.875)
     assert auc(df.where("y = 1"), "s", "y") is None
+
+
+def test_lift_by_decile_covers_every_record(spark, sf001):
+    out = scoring.churn_lift_by_decile(spark, sf001).orderBy("decile").collect()
+    scored = scoring.staged_model_scoring(spark, sf001)
+    assert sum(r["records"] for r in out) == scored.count()
+    assert [r["decile"] for r in out] == list(range(1, len(out) + 1))
+    for hi, lo in zip(out, out[1:]):
+        assert hi["min_score"] >= lo["max_score"]
