@@ -15,7 +15,7 @@ from churnlake.operators import metrics
 from churnlake.operators.trees import load_ensemble, predict_column, struct_udf
 from churnlake.plans.inputs import load, records
 from churnlake.plans.tracking import version_in_stage
-from churnlake.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS
+from churnlake.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
 
 def scorable(recs: DataFrame) -> DataFrame:
