@@ -75,7 +75,8 @@ def _auc_per_version(spark: SparkSession, data_dir: str, bins: int) -> DataFrame
         predict_column(load_ensemble(trees, m, v), CATEGORICAL_COLUMNS).alias(f"p{i}")
         for i, (m, v) in enumerate(versions)]).cache()
     try:
-        rows = [(m, v, metrics.auc(scored, f"p{i}", "label", bins)) for i, (m, v) in enumerate(versions)]
+        counts = metrics.class_counts(scored, "label")
+        rows = [(m, v, metrics.auc(scored, f"p{i}", "label", bins, counts)) for i, (m, v) in enumerate(versions)]
     finally:
         scored.unpersist()
     return spark.createDataFrame(rows, "model_name string, version int, auc double")
