@@ -172,6 +172,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                     .alias("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id; columns unchanged.
+
+    Documents without words belong to no group and stay, as do those without an id.
+    Rows that repeat an id are one document and stay or go together.
+    """
+    groups = near_duplicates(documents)
+    repeats = stored(documents.sparkSession, groups.filter("id > component_id").select(F.col("id").alias("_id"))
+                     .distinct(), "repeats")
+    return documents.join(repeats, documents["doc_id"] == repeats["_id"], "left_anti")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on four-word shingles; ``kept`` marks the one to keep of each group."""
     groups = near_duplicates(load(spark, data_dir, "documents"), words_per_shingle=4)
