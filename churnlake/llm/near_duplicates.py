@@ -8,17 +8,22 @@ whatever the set's size, and two sketches agree in a share of bins that
 concentrates around the sets' Jaccard similarity.
 
 Documents with equal sets form a class and only its smallest id goes on.
-Classes that agree in a whole band of bins are candidates, and each candidate
+Classes that agree in two whole bands of bins are candidates, and each candidate
 link is confirmed on the full shingle sets:
 
-1. every class is first compared with the smallest id of its bands' buckets;
-2. confirmed links are contracted to components, and only pairs of one bucket
-   that still lie in different components are compared, all of them.
-
-A dense group of near copies thus costs one comparison for each member instead
-of one for each pair, and no candidate link between components is left out.
-With 40 bands of 5 bins a pair at similarity 0.8 shares no band with a
-probability of 1.3e-7.
+1. every class is compared with the smallest id that it shares bands with;
+2. confirmed links are contracted to components. Where a band's bucket still
+   holds several components, its members are compared with a few central ones,
+   those with the smallest share of shingles that nobody else has;
+3. documents of buckets that even then hold several components are joined on
+   their rarest shingles. Two sets can only be similar enough if they share one
+   of these (prefix filtering, Bayardo et al., WWW 2007), so all other links are
+   found, while shingles that a whole group shares pair nobody.
+
+A dense group of near copies thus costs a few comparisons for each member
+instead of one for each pair, and no candidate link between components is left
+out. With 50 bands of 5 bins a pair at similarity 0.8 shares fewer than two
+bands with a probability of 6e-8.
 """
 
 from __future__ import annotations
@@ -35,8 +40,10 @@ from churnlake.llm.stored import stored
 from churnlake.llm.words import SPACED, mix, run_hashes, split_words
 from churnlake.plans.inputs import load
 
-BANDS = 40
+BANDS = 50
 BINS_PER_BAND = 5
+SHARED_BANDS = 2
+CENTRES = 3
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -91,34 +98,88 @@ def _signatures(batches: Iterator[pa.RecordBatch], words_per_shingle: int, bands
 def _sets(batches: Iterator[pa.RecordBatch], words_per_shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            shingles = shingle_set(batch.column("text")[row].as_py(), words_per_shingle)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(row, 1), pa.array([shingles.tobytes()], pa.binary())], ["id", "shingles"])
+            shingles = shingle_set(batch.column("text")[row].as_py(), words_per_shingle).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, 1),
+                                              pa.array([shingles], pa.list_(pa.int64()))], ["id", "shingles"])
+
+
+def _shingle_sets(texts: DataFrame, ids: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents that ``ids`` names."""
+    return stored(texts.sparkSession, texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
+        lambda batches: _sets(batches, words_per_shingle), "id long, shingles array<long>"), "shingle_sets")
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-            a = np.frombuffer(left.as_buffer(), dtype=np.uint64)
-            b = np.frombuffer(right.as_buffer(), dtype=np.uint64)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            shared = len(np.intersect1d(left.values.to_numpy(), right.values.to_numpy(), assume_unique=True))
+            keep.append(100 * shared >= percent * (len(left.values) + len(right.values) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirm(spark: SparkSession, pairs: DataFrame, texts: DataFrame, words_per_shingle: int,
-             percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(spark, pairs, "candidate_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(spark, texts.join(wanted, "id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, words_per_shingle), "id long, shingles binary"), "shingle_sets")
-    return stored(spark, (
+    return stored(pairs.sparkSession, (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b")
         .select("a", "b", "left_set", "right_set")
-        .mapInArrow(lambda batches: _confirmed(batches, percent), "a long, b long")), "links")
+        .mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")), "links")
+
+
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component, with their ``component``."""
+    labelled = (members.drop("component").join(labels, "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    several = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("bucket"))
+    return stored(members.sparkSession, labelled.join(several, "bucket"), "open_buckets")
+
+
+def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``shared``, how many of a member's shingles others have too, and drop members that have too few."""
+    alone = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("owners"), F.min("id").alias("id")).filter("owners = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    return stored(members.sparkSession, members.join(alone, "id", "left").withColumn("shared", shared).drop("alone")
+                  .filter(100 * F.col("shared") >= percent * F.col("n_shingles")), "shared_shingles")
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each member with a few of the most central members of its buckets that lie in other components."""
+    unshared = F.floor(50 * (1 - F.col("shared") / F.col("n_shingles")))
+    centres = members.groupBy("bucket").agg(F.array(*[
+        F.min(F.struct(unshared.alias("unshared"), F.xxhash64(F.lit(number), "id").alias("draw"),
+                       F.col("id").alias("centre"), F.col("component").alias("around")))
+        for number in range(CENTRES)]).alias("centres"))
+    return (members.join(centres, "bucket").select("id", "component", F.explode(F.array_distinct("centres")).alias("c"))
+            .filter(F.col("component") != F.col("c.around"))
+            .select(F.least("id", "c.centre").alias("a"), F.greatest("id", "c.centre").alias("b")).distinct())
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different components that may be similar enough, by their rarest shingles."""
+    spark = members.sparkSession
+    nodes = stored(spark, members.select("id", "component").distinct(), "open_documents")
+    owned = stored(spark, sets.join(nodes, "id").select("id", "component", F.size("shingles").alias("n"),
+                                                        F.explode("shingles").alias("shingle")), "open_shingles")
+    owners = owned.groupBy("shingle").agg(F.count("*").alias("owners")).filter("owners > 1")
+    ranked = (owned.join(owners, "shingle").groupBy("id", "component", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("ranked"),
+                   (F.col("n") - F.count("*")).alias("alone")))
+    # Places count from the rarest shingle on; those that nobody shares come first and pair nobody.
+    rare = stored(spark, ranked.select("id", "component", "n", "alone", F.posexplode("ranked").alias("at", "one"))
+                  .select("id", "component", "n", (F.col("at") + F.col("alone")).alias("place"),
+                          F.col("one.shingle").alias("shingle"))
+                  .filter(100 * F.col("place") <= (100 - percent) * F.col("n")), "rare_shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "place")])
+    # Similar sets have `common` shingles in common, so one of them comes before the last `common` of each.
+    common = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    return (rare.join(other, "shingle")
+            .filter((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
+                    & (F.col("place") <= F.col("n") - common) & (F.col("other_place") <= F.col("other_n") - common))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,22 +208,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = stored(spark, members.join(shared, "bucket"), "buckets")
 
     texts = texts.filter("id is not null")
-    nearest = members.groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a")).filter("a < b")
-    links = _confirm(spark, nearest.select("a", "b"), texts, words_per_shingle, percent)
-    labels = connected_components(spark, links)
-
-    labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_buckets = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .filter("low < high").select("bucket"))
-    left = stored(spark, labelled.join(open_buckets, "bucket").select("bucket", "id", "n_shingles", "component"),
-                  "open_buckets")
-    right = left.select("bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"),
-                        F.col("component").alias("component_b"))
-    close_sizes = (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
-    pairs = (left.join(right, "bucket").filter((F.col("id") < F.col("b")) & close_sizes
-                                               & (F.col("component") != F.col("component_b")))
-             .select(F.col("id").alias("a"), "b").distinct())
-    links = links.unionByName(_confirm(spark, pairs, texts, words_per_shingle, percent))
+    nearest = stored(spark, members.filter("first < id").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
+                     .agg(F.count("*").alias("bands")).filter(F.col("bands") >= SHARED_BANDS)
+                     .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "nearest")
+    paired = nearest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = _confirmed(nearest, _shingle_sets(texts, paired, words_per_shingle), percent)
+
+    members = _open_buckets(members.drop("first"), connected_components(spark, links))
+    sets = _shingle_sets(texts, members.select("id").distinct(), words_per_shingle)
+    members = _with_shared(members, sets, percent)
+    links = links.unionByName(_confirmed(_central_pairs(members), sets, percent))
+    members = _open_buckets(members, connected_components(spark, links))
+    links = links.unionByName(_confirmed(_remaining_pairs(members, sets, percent), sets, percent))
     labels = connected_components(spark, links)
 
     classes = (classes.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
