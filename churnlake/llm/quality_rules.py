@@ -77,14 +77,12 @@ def host_rates(judged: DataFrame) -> DataFrame:
     is worth as many documents as an average host has.
     """
     hosts = judged.groupBy("source").agg(F.count("*").alias("n"), F.count_if("failed").alias("bad"))
-    moments = hosts.agg(F.avg(F.col("bad") / F.col("n")).alias("mean"),
-                        F.var_pop(F.col("bad") / F.col("n")).alias("spread"), F.avg("n").alias("usual"))
-    strength = F.when(F.col("spread") > 0, F.greatest(
-        F.col("mean") * (1 - F.col("mean")) / F.col("spread") - 1, F.lit(1.0))).otherwise(F.col("usual"))
-    prior = moments.select("mean", F.least(strength, "usual").alias("strength"))  # one row
-    return hosts.join(F.broadcast(prior)).select(
-        F.col("source").alias("host"),
-        ((F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("host_rate"))
+    rate = F.col("bad") / F.col("n")
+    moments = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"), F.avg("n").alias("usual")).first()
+    mean, usual = moments["mean"] or 0.0, moments["usual"] or 1.0
+    strength = min(usual, max(1.0, mean * (1 - mean) / moments["spread"] - 1)) if moments["spread"] else usual
+    return hosts.select(F.col("source").alias("host"),
+                        ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
 
 
 def quality_verdicts(documents: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
