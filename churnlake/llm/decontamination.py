@@ -23,14 +23,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.llm.membership import FILTER_BITS, filter_of, may_hold
 from churnlake.llm.stored import stored, without
-from churnlake.llm.words import LETTERS, Words, mix, run_hashes, split_words
+from churnlake.llm.words import LETTERS, Words, run_hashes, split_words
 from churnlake.plans.inputs import load
 
-FILTER_BITS = 1 << 23
-_PROBES = 3
-
-
 def window_fingerprints(words: Words, window: int, gram: int) -> np.ndarray:
     """For each run of ``window`` words, the smallest hash of its runs of ``gram`` words."""
     gram = min(gram, window)
@@ -41,16 +38,10 @@ def window_fingerprints(words: Words, window: int, gram: int) -> np.ndarray:
     return sliding_window_view(grams, span).min(axis=1)
 
 
-def _filter_bits(fingerprints: np.ndarray, bits: int) -> np.ndarray:
-    """The filter positions of each fingerprint, one row for each probe."""
-    return np.stack([mix(fingerprints + np.uint64(probe)) % np.uint64(bits) for probe in range(1, _PROBES + 1)])
-
-
-_WINDOWS = "item_id string, length int, fingerprint long, run string, bits array<long>"
+_WINDOWS = "item_id string, length int, fingerprint long, run string"
 
 
-def _benchmark_windows(batches: Iterator[pa.RecordBatch], window: int, gram: int,
-                       bits: int) -> Iterator[pa.RecordBatch]:
+def _benchmark_windows(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, text in zip(batch.column("item_id"), batch.column("text"), strict=True):
             words = split_words(text.as_py(), LETTERS)
@@ -61,9 +52,8 @@ def _benchmark_windows(batches: Iterator[pa.RecordBatch], window: int, gram: int
             yield pa.RecordBatch.from_arrays(
                 [pa.array([item.as_py()] * len(prints), pa.string()), pa.array([length] * len(prints), pa.int32()),
                  pa.array(prints.view(np.int64)),
-                 pa.array([words.text(start, length) for start in range(len(prints))], pa.string()),
-                 pa.array(list(_filter_bits(prints, bits).T.astype(np.int64)), pa.list_(pa.int64()))],
-                ["item_id", "length", "fingerprint", "run", "bits"])
+                 pa.array([words.text(start, length) for start in range(len(prints))], pa.string())],
+                ["item_id", "length", "fingerprint", "run"])
 
 
 _HITS = "id long, text_hash long, n_words long, hits array<struct<start:int,length:int,fingerprint:long,run:string>>"
@@ -72,7 +62,6 @@ _HITS = "id long, text_hash long, n_words long, hits array<struct<start:int,leng
 def _document_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], gram: int,
                       known: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each document's word count and the runs whose fingerprint may be in the benchmark."""
-    bits = len(known) * 8
     hit_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("fingerprint", pa.int64()),
                                    ("run", pa.string())]))
     for batch in batches:
@@ -83,10 +72,8 @@ def _document_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], gra
             found = []
             for length in lengths:
                 prints = window_fingerprints(words, length, gram)
-                probes = _filter_bits(prints, bits)
-                maybe = ((known[probes >> np.uint64(3)] >> (probes & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
                 found += [{"start": int(start), "length": length, "fingerprint": int(prints[start].astype(np.int64)),
-                           "run": words.text(int(start), length)} for start in np.flatnonzero(maybe)]
+                           "run": words.text(int(start), length)} for start in np.flatnonzero(may_hold(known, prints))]
             hits.append(found)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(hits, hit_type)],
@@ -106,19 +93,14 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     spark = documents.sparkSession
     windows = stored(spark, benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(
-        lambda batches: _benchmark_windows(batches, window, gram, filter_bits), _WINDOWS), "benchmark_windows")
+        lambda batches: _benchmark_windows(batches, window, gram), _WINDOWS), "benchmark_windows")
     lengths = sorted(row[0] for row in windows.select("length").distinct().collect())  # at most `window` values
-    filled = (windows.select(F.explode("bits").alias("bit")).groupBy((F.col("bit") / 8).cast("long").alias("byte"))
-              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int")))
-                   .alias("value"))).toPandas()
-    known = np.zeros(filter_bits // 8, dtype=np.uint8)
-    known[filled["byte"].to_numpy(dtype=np.int64)] = filled["value"].to_numpy(dtype=np.uint8)
-    shared_filter = spark.sparkContext.broadcast(known)
+    known = filter_of(windows.select("fingerprint"), filter_bits)
 
     looked_at = documents.select(F.col("doc_id").cast("long").alias("id"), "text",
                                  F.xxhash64("text").alias("text_hash"))
     marked = looked_at.mapInArrow(
-        lambda batches: _document_windows(batches, lengths, gram, shared_filter.value), _HITS)
+        lambda batches: _document_windows(batches, lengths, gram, known.value), _HITS)
     runs = windows.groupBy("fingerprint", "run").agg(F.collect_set("item_id").alias("item_ids"))
     hits = (marked.select("id", "text_hash", "n_words", F.explode_outer("hits").alias("hit"))
             # Documents without hits get a key of their own, so that the join spreads them.

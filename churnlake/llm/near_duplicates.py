@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import connected_components
+from churnlake.llm.membership import filter_of, may_hold
 from churnlake.llm.stored import stored
 from churnlake.llm.words import SPACED, mix, run_hashes, split_words
 from churnlake.plans.inputs import load
@@ -95,18 +96,23 @@ def _signatures(batches: Iterator[pa.RecordBatch], words_per_shingle: int, bands
             ["id", "n_shingles", "low", "high", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words_per_shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            shingles = shingle_set(batch.column("text")[row].as_py(), words_per_shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, 1),
-                                              pa.array([shingles], pa.list_(pa.int64()))], ["id", "shingles"])
+def _shingle_sets(texts: DataFrame, ids: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents that ``ids`` names.
 
+    Tasks pass over texts that a filter of the ids rules out, so texts aren't shuffled.
+    """
+    known = filter_of(ids)
 
-def _shingle_sets(texts: DataFrame, ids: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``id`` and ``shingles`` of the documents that ``ids`` names."""
-    return stored(texts.sparkSession, texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-        lambda batches: _sets(batches, words_per_shingle), "id long, shingles array<long>"), "shingle_sets")
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("id")
+            for row in np.flatnonzero(may_hold(known.value, names.to_numpy().view(np.uint64))):
+                shingles = shingle_set(batch.column("text")[int(row)].as_py(), words_per_shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [names.slice(row, 1), pa.array([shingles], pa.list_(pa.int64()))], ["id", "shingles"])
+
+    found = texts.mapInArrow(sets, "id long, shingles array<long>")
+    return stored(texts.sparkSession, found.join(ids, "id", "left_semi"), "shingle_sets")
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -138,9 +144,9 @@ def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add ``shared``, how many of a member's shingles others have too, and drop members that have too few."""
-    alone = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("owners"), F.min("id").alias("id")).filter("owners = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
+    alone = (sets.join(members.select("id").distinct(), "id", "left_semi")
+             .select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("owners"), F.min("id").alias("id"))
+             .filter("owners = 1").groupBy("id").agg(F.count("*").alias("alone")))
     shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
     return stored(members.sparkSession, members.join(alone, "id", "left").withColumn("shared", shared).drop("alone")
                   .filter(100 * F.col("shared") >= percent * F.col("n_shingles")), "shared_shingles")
@@ -166,8 +172,8 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
                                                         F.explode("shingles").alias("shingle")), "open_shingles")
     owners = owned.groupBy("shingle").agg(F.count("*").alias("owners")).filter("owners > 1")
     ranked = (owned.join(owners, "shingle").groupBy("id", "component", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("ranked"),
-                   (F.col("n") - F.count("*")).alias("alone")))
+              .agg(F.sort_array(F.collect_set(F.struct("owners", "shingle"))).alias("ranked"))
+              .withColumn("alone", F.col("n") - F.size("ranked")))
     # Places count from the rarest shingle on; those that nobody shares come first and pair nobody.
     rare = stored(spark, ranked.select("id", "component", "n", "alone", F.posexplode("ranked").alias("at", "one"))
                   .select("id", "component", "n", (F.col("at") + F.col("alone")).alias("place"),
@@ -211,11 +217,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     nearest = stored(spark, members.filter("first < id").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
                      .agg(F.count("*").alias("bands")).filter(F.col("bands") >= SHARED_BANDS)
                      .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "nearest")
-    paired = nearest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links = _confirmed(nearest, _shingle_sets(texts, paired, words_per_shingle), percent)
+    sets = _shingle_sets(texts, members.select("id").distinct(), words_per_shingle)
+    links = _confirmed(nearest, sets, percent)
 
     members = _open_buckets(members.drop("first"), connected_components(spark, links))
-    sets = _shingle_sets(texts, members.select("id").distinct(), words_per_shingle)
     members = _with_shared(members, sets, percent)
     links = links.unionByName(_confirmed(_central_pairs(members), sets, percent))
     members = _open_buckets(members, connected_components(spark, links))
