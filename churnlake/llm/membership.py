@@ -33,7 +33,8 @@ def filter_of(values: DataFrame, bits: int = FILTER_BITS) -> Broadcast[np.ndarra
             found = _positions(batch.column(0).drop_null().to_numpy(zero_copy_only=False).view(np.uint64), bits)
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(found).view(np.int64))], ["bit"])
 
-    filled = (values.mapInArrow(positions, "bit long").groupBy(F.call_function("shiftright", "bit", F.lit(3)).alias("byte"))
+    byte = F.call_function("shiftright", "bit", F.lit(3)).alias("byte")
+    filled = (values.mapInArrow(positions, "bit long").groupBy(byte)
               .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int"))).alias("value"))
               .toPandas())
     known = np.zeros(bits // 8, dtype=np.uint8)

@@ -9,6 +9,7 @@ each end belongs to and how many of its tokens stand in earlier blocks.
 
 from __future__ import annotations
 
+import base64
 import os
 import uuid
 from collections.abc import Iterator
@@ -25,11 +26,22 @@ from churnlake.plans.inputs import load
 
 TOKEN = np.dtype("<u2")
 BLOCK_TOKENS = 4 << 20
-END_OF_TEXT = "<|endoftext|>"
 _PIECE = 256
+#: How texts are split before byte pairs are merged, as the rank files expect it.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def write_token_files(documents: DataFrame, tokenizer_json: str, end_of_text: str = END_OF_TEXT) -> DataFrame:
+def byte_pair_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and ids of a rank file: a line for each, the token in base 64 and its id."""
+    return {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines.splitlines())}
+
+
+def end_of_document(ranks: dict[bytes, int]) -> int:
+    """The first id that no token has; it closes each document."""
+    return max(ranks.values()) + 1
+
+
+def write_token_files(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode each text of ``doc_id`` and ``text`` into flat token files.
 
     Returns ``file``, ``document`` (its place in the file, from 0) and ``doc_id``. Null
@@ -38,17 +50,15 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, end_of_text: st
     """
     spark = documents.sparkSession
     folder = workspace.new_location(spark, "tokens")
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    end = end_of_document(ranks)
+    if end >= 2 ** (8 * TOKEN.itemsize):
+        raise ValueError(f"token files hold 16-bit ids; this vocabulary needs ids up to {end}")
+    shared = spark.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        end = tokenizer.token_to_id(end_of_text)
-        if end is None or tokenizer.get_vocab_size() > 2 ** (8 * TOKEN.itemsize):
-            raise ValueError(f"token files need a vocabulary of 16-bit ids with {end_of_text!r}")
+        import tiktoken
+
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, out, place = f"tokens-{uuid.uuid4().hex}.bin", None, 0
@@ -58,7 +68,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, end_of_text: st
                 if out is None:
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
                 for text in piece.column("text"):
-                    ids = tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids
+                    ids = encoding.encode_ordinary(text.as_py() or "")
                     out.write(np.array([*ids, end], dtype=TOKEN).tobytes())
                 places = pa.array(range(place, place + piece.num_rows), pa.int64())
                 place += piece.num_rows
@@ -121,17 +131,15 @@ def count_tokens(files: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS
                     (F.col("length") + F.when(F.col("place") == 0, F.col("carried")).otherwise(0)).alias("n_tokens")))
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Tokens of every document, counted in flat token files written from the texts.
 
-    ``tokenizer_file`` is a tokenizer in JSON form; by default ``byte_bpe_50k.json`` in
-    the folder that the environment variable TOKENIZER_DIR names.
+    ``rank_file`` lists the byte-pair vocabulary; by default it is
+    ``byte_bpe_multi_50k.tiktoken`` in the folder that the environment variable
+    TOKENIZER_DIR names.
     """
-    from tokenizers import Tokenizer
-
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as source:
-        tokenizer = source.read()
-    written = write_token_files(load(spark, data_dir, "documents"), tokenizer)
-    counts = count_tokens(written, Tokenizer.from_str(tokenizer).token_to_id(END_OF_TEXT))
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as source:
+        ranks = byte_pair_ranks(source.read())
+    written = write_token_files(load(spark, data_dir, "documents"), ranks)
+    counts = count_tokens(written, end_of_document(ranks))
     return written.join(counts, ["file", "document"], "left").select("doc_id", "n_tokens")

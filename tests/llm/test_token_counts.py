@@ -2,10 +2,10 @@ import os
 
 import numpy as np
 import pytest
+import tiktoken
 from made_up import ODD, documents, sentence
-from tokenizers import Tokenizer
 
-from churnlake.llm.token_counts import TOKEN, count_tokens, write_token_files
+from churnlake.llm.token_counts import PATTERN, TOKEN, byte_pair_ranks, count_tokens, end_of_document, write_token_files
 
 
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
@@ -23,14 +23,12 @@ def test_counts_do_not_depend_on_blocks(spark, tmp_path, block):
 
 
 def test_counts_match_the_tokenizer(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as source:
-        text = source.read()
-    tokenizer = Tokenizer.from_str(text)
-    tokenizer.encode_special_tokens = True
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as source:
+        ranks = byte_pair_ranks(source.read())
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*ODD[:4], "x" * 3000, "has <|endoftext|> inside", *(sentence(i) for i in range(20))]
-    written = write_token_files(documents(spark, texts).repartition(3), text)
-    counts = count_tokens(written, tokenizer.token_to_id("<|endoftext|>"), 500)
+    written = write_token_files(documents(spark, texts).repartition(3), ranks)
+    counts = count_tokens(written, end_of_document(ranks), 500)
     found = {r.doc_id: r.n_tokens for r in written.join(counts, ["file", "document"]).collect()}
-    assert found == {i: len(tokenizer.encode(t or "").ids) for i, t in enumerate(texts)}
-    assert count_tokens(write_token_files(documents(spark, []), text), 0).count() == 0
+    assert found == {i: len(encoding.encode_ordinary(t or "")) for i, t in enumerate(texts)}
+    assert count_tokens(write_token_files(documents(spark, []), ranks), 0).count() == 0
