@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from churnlake.schema import CONTRACT_CODES, CONTRACT_OTHER
 
 
+def utc_time(text: str) -> Column:
+    """A timestamp from text like ``2025-03-10 12:00:00`` in UTC, whatever the session's time zone."""
+    return F.to_timestamp(F.lit(f"{text}+00:00"))
+
+
 def yes_flag(c: Column | str) -> Column:
     """True exactly when the value is 'Yes' (case-sensitive); false for anything else, null included."""
     return (F.col(c) if isinstance(c, str) else c).eqNullSafe("Yes")

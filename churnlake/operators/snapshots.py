@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlake.functions.columns import utc_time
 from churnlake.sources import tables
 
 VERSION = "snapshot_version"
@@ -74,7 +75,7 @@ class SnapshotTable:
 
     def version_at(self, timestamp) -> int:
         """The newest version loaded at or before ``timestamp`` (a timestamp column or literal text)."""
-        ts = F.to_timestamp(F.lit(timestamp)) if isinstance(timestamp, str) else timestamp
+        ts = utc_time(timestamp) if isinstance(timestamp, str) else timestamp
         row = self.log().where(F.col("loaded_at") <= ts).agg(F.max("version").alias("v")).first()
         if row["v"] is None:
             raise VersionError(f"no version was loaded at or before {timestamp}")
@@ -100,7 +101,7 @@ class SnapshotTable:
         reachable from the current version in an append-only table, so no data
         file becomes garbage here.
         """
-        now_ts = F.to_timestamp(F.lit(now)) if isinstance(now, str) else now
+        now_ts = utc_time(now) if isinstance(now, str) else now
         cutoff = now_ts - F.expr(f"make_dt_interval(0, 0, 0, {float(retention_hours) * 3600.0})")
         log = self.log()
         order = Window.orderBy("version")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import array
 
-from churnlake.functions.columns import held_out, silver_indicator_name, strict_label
+from churnlake.functions.columns import held_out, silver_indicator_name, strict_label, utc_time
 from churnlake.operators.current_state import latest_per_key
 from churnlake.operators.encoding import fit_vocabulary, one_hot, vocabulary_to_json
 from churnlake.plans.inputs import bronze_rows, records
@@ -24,9 +24,8 @@ FEATURE_TABLE = "silver_features"
 PASSTHROUGH = [KEY, *NUMERIC_COLUMNS, LABEL_TEXT]
 VOCABULARY_PROPERTY = "churnlake.vocabulary"
 FEATURE_TABLE_DESCRIPTION = (
-    "Silver features of each customer's current record: one 0/1 column per category value of the "
-    "bronze categoricals with cleaned names, the numeric label churn, incomplete rows removed. "
-    "No aggregation is performed.")
+    "Model inputs keyed by customerID, taken from the latest record of each customer. Categories are 0/1 columns "
+    "named after their values; customers with a missing value are left out.")
 
 
 def silver_frame(bronze: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:
@@ -106,7 +105,7 @@ def one_hot_with_vocabulary(spark: SparkSession, data_dir: str,
     small table for scoring jobs.
     """
     recs = records(spark, data_dir)
-    history = recs.where(F.col("record_time") < F.to_timestamp(F.lit(fitted_before)))
+    history = recs.where(F.col("record_time") < utc_time(fitted_before))
     vocabulary = fit_vocabulary(history, CATEGORICAL_COLUMNS)
     house = new_lakehouse(spark)
     vocab_rows = [(c, v) for c, values in vocabulary.items() for v in values]

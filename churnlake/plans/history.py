@@ -8,11 +8,13 @@ deliveries alike. Reads at a version prune the partitions of later versions.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import workspace
+from churnlake.functions.columns import utc_time
 from churnlake.operators import snapshots
 from churnlake.operators.current_state import merge_latest
 from churnlake.operators.schema_rules import append_enforced as enforced_append
@@ -56,7 +58,7 @@ def snapshot_as_of_time(spark: SparkSession, data_dir: str,
 def snapshot_as_of_yesterday(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Version and row count of the table at the start of the day before ``run_date`` (today, UTC, by default)."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    cutoff = F.to_timestamp(F.date_sub(F.lit(day.isoformat()).cast("date"), 1))
+    cutoff = utc_time(f"{day - dt.timedelta(days=1)} 00:00:00")
     table = subscriber_snapshots(spark, data_dir)
     version = table.version_at(cutoff)
     return (table.as_of_version(version).agg(F.count(F.lit(1)).alias("row_count"))
@@ -116,8 +118,8 @@ def append_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.overwrite(recs, path)
     try:
         enforced_append(spark, load(spark, data_dir, "subscriber_addendum"), path)
-    except SchemaMismatch:
-        pass
+    except SchemaMismatch as mismatch:
+        logging.getLogger(__name__).warning("append rejected: %s", mismatch)
     enforced_append(spark, recs.where(F.col("batch_id") == 1001), path)
     return tables.read_path(spark, path)
 

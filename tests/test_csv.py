@@ -56,3 +56,13 @@ def test_quarantine_reasons(spark):
     reasons = {r["line_no"]: r["reason"] for r in line_problems(lines).collect()}
     assert reasons == {2: None, 3: None, 4: None, 5: "bad_number", 6: "bad_label", 7: "field_count",
                        8: "field_count"}
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    values = ["1d", "0x1p3", "1e3", "Infinity", " 2.50 ", "-.5", "+7.", "NaN", "", "1 2"]
+    line = "0001-AAAAA,Male,0,No,No,3,Yes,No,DSL,No,No,No,No,No,No,Two year,No,Mailed check,30,{},No"
+    lines = spark.createDataFrame([("made-up.csv", i + 2, line.format(v), 1) for i, v in enumerate(values)],
+                                  "file_name string, line_no bigint, line string, batch_id bigint")
+    found = [r.totalCharges for r in parse_csv_lines(lines, keep=["line_no"]).orderBy("line_no").collect()]
+    assert [None if v is None or math.isnan(v) else v for v in found] == [None] * 4 + [2.5, -0.5, 7.0] + [None] * 3
+    assert math.isnan(found[7])
