@@ -1,27 +1,24 @@
 """Versioned tables over plain Parquet: history, time travel, retention.
 
 Every successful load of a table is a version, numbered from 0 in the order the
-loads finished. Rows are stored partitioned by ``snapshot_version`` (the
-version that added them), so reading "as of version v" is a partition filter
-``snapshot_version <= v`` that the scan prunes, and the version log is a small
-audit table next to the data. A single writer is assumed; there are no
-transactions.
+loads finished. Rows carry the batch that brought them, so a version is read in
+place: the audit log of loads tells which batches belong to it, and a filter on
+their range reaches the scan. Nothing is copied. Expired versions are listed in
+a table of their own, which every later reader of the same folder obeys. A
+single writer is assumed; there are no transactions.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.columns import utc_time
-from churnlake.sources import tables
 
 VERSION = "snapshot_version"
-# A version log larger than this is joined with a shuffle rather than broadcast.
-MAX_BROADCAST_VERSIONS = 1_000_000
 
 
 class VersionError(LookupError):
@@ -41,90 +38,73 @@ def version_log(load_log: DataFrame) -> DataFrame:
         "load_id", "batch_id", "operation", F.col("finished_at").alias("loaded_at"))
 
 
-def _small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def expired_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that retention has expired, from ``folder``; none if it was never run there."""
+    try:
+        return spark.read.schema("version long").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "version long")
 
 
-@dataclass
-class SnapshotTable:
-    """Data folder partitioned by version, plus its version log."""
+def expire(log: DataFrame, folder: str, now: str | Column, retention_hours: float) -> DataFrame:
+    """Expire versions superseded more than ``retention_hours`` before ``now``, and list them in ``folder``.
 
-    spark: SparkSession
-    path: str
-    log_path: str
+    Versions loaded after ``now`` are ignored; the latest version at ``now`` is
+    current and always kept. Returns (version, loaded_at, kept). Rows stay reachable
+    from the current version in an append-only table, so no data file becomes
+    garbage here.
+    """
+    now = utc_time(now) if isinstance(now, str) else now
+    cutoff = now - F.expr(f"make_dt_interval(0, 0, 0, {float(retention_hours) * 3600.0})")
+    following = F.lead("loaded_at").over(Window.orderBy("version"))
+    decided = (log.where(F.col("loaded_at") <= now).withColumn("next_loaded", following)
+               .select("version", "loaded_at", (F.col("next_loaded").isNull() | (F.col("next_loaded") >= cutoff))
+                       .alias("kept")))
+    decided.where(~F.col("kept")).select("version").write.mode("append").parquet(folder)
+    return decided
 
-    def log(self) -> DataFrame:
-        return tables.read_path(self.spark, self.log_path)
 
-    def data(self) -> DataFrame:
-        return tables.read_path(self.spark, self.path)
+@dataclass
+class SnapshotTable:
+    """Rows with a ``batch_id``, the log of their versions, and the folder that lists expired ones, if any."""
+
+    rows: DataFrame
+    log: DataFrame
+    expired_in: str | None = None
 
-    def _check(self, version: int) -> None:
-        row = self.log().where(F.col("version") == version).select("expired").first()
-        if row is None:
+    def check(self, version: int) -> None:
+        """Fail on a version that does not exist or has expired."""
+        if self.log.where(F.col("version") == version).isEmpty():
             raise VersionError(f"version {version} does not exist")
-        if row["expired"]:
+        if self.expired_in and not expired_versions(self.rows.sparkSession, self.expired_in).where(
+                F.col("version") == version).isEmpty():
             raise VersionError(f"version {version} has expired")
 
     def as_of_version(self, version: int) -> DataFrame:
-        """Rows of the table at ``version``; an unknown or expired version is an error."""
-        self._check(version)
-        return self.data().where(F.col(VERSION) <= F.lit(version))
-
-    def version_at(self, timestamp) -> int:
+        """Rows of the table at ``version``, each with the version that added it as ``snapshot_version``."""
+        self.check(version)
+        batches = (self.log.where(F.col("version") <= version).groupBy("batch_id")
+                   .agg(F.min("version").alias(VERSION)))
+        first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+        return (self.rows.where(F.col("batch_id").between(first, last)).join(batches, "batch_id")
+                .select(*self.rows.columns, VERSION))
+
+    def version_at(self, timestamp: str | Column) -> int:
         """The newest version loaded at or before ``timestamp`` (a timestamp column or literal text)."""
-        ts = utc_time(timestamp) if isinstance(timestamp, str) else timestamp
-        row = self.log().where(F.col("loaded_at") <= ts).agg(F.max("version").alias("v")).first()
-        if row["v"] is None:
+        time = utc_time(timestamp) if isinstance(timestamp, str) else timestamp
+        newest = self.log.where(F.col("loaded_at") <= time).agg(F.max("version")).first()[0]
+        if newest is None:
             raise VersionError(f"no version was loaded at or before {timestamp}")
-        return int(row["v"])
+        return newest
 
-    def as_of_time(self, timestamp) -> DataFrame:
+    def as_of_time(self, timestamp: str | Column) -> DataFrame:
         return self.as_of_version(self.version_at(timestamp))
 
     def history(self) -> DataFrame:
         """The version log with the number of rows its load's batch carried."""
-        added = self.data().groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
-        return (
-            self.log().join(added, "batch_id", "left")
-            .select("version", "load_id", "batch_id", "operation", "loaded_at",
-                    F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"))
-        )
-
-    def expire(self, now, retention_hours: float) -> DataFrame:
-        """Mark versions superseded more than ``retention_hours`` before ``now`` as expired.
-
-        Versions loaded after ``now`` are ignored; the latest version at ``now``
-        is current and always kept. Returns (version, loaded_at, kept). Rows stay
-        reachable from the current version in an append-only table, so no data
-        file becomes garbage here.
-        """
-        now_ts = utc_time(now) if isinstance(now, str) else now
-        cutoff = now_ts - F.expr(f"make_dt_interval(0, 0, 0, {float(retention_hours) * 3600.0})")
-        log = self.log()
-        order = Window.orderBy("version")
-        counted = log.where(F.col("loaded_at") <= now_ts).withColumn(
-            "next_loaded", F.lead("loaded_at").over(order))
-        decided = counted.withColumn(
-            "kept", F.col("next_loaded").isNull() | ~(F.col("next_loaded") < cutoff))
-        expired_versions = decided.where(~F.col("kept")).select("version", F.lit(True).alias("_exp"))
-        new_log = (log.join(expired_versions, "version", "left")
-                   .withColumn("expired", F.col("expired") | F.coalesce("_exp", F.lit(False)))
-                   .drop("_exp"))
-        # The log is rewritten to a fresh folder, never over the one being read.
-        self.log_path = tables.overwrite(new_log, f"{self.path.rstrip('/')}_log-{uuid.uuid4().hex[:8]}")
-        return decided.select("version", "loaded_at", "kept")
-
-
-def build(spark: SparkSession, rows: DataFrame, load_log: DataFrame, path: str) -> SnapshotTable:
-    """Write ``rows`` as a versioned table: each row belongs to the first version that loaded its batch."""
-    log = version_log(load_log)
-    first_version = log.groupBy("batch_id").agg(F.min("version").alias(VERSION))
-    versioned = rows.join(_small(first_version, MAX_BROADCAST_VERSIONS), "batch_id").select(
-        *rows.columns, VERSION)
-    versioned.hint("rebalance", VERSION).write.mode("overwrite").partitionBy(VERSION).parquet(path)
-    log_path = path.rstrip("/") + "_log"
-    tables.overwrite(log.withColumn("expired", F.lit(False)).coalesce(1), log_path)
-    return SnapshotTable(spark, path, log_path)
+        added = self.rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
+        return (self.log.join(added, "batch_id", "left")
+                .select("version", "load_id", "batch_id", "operation", "loaded_at",
+                        F.coalesce("rows_added", F.lit(0)).alias("rows_added")))

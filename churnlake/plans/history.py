@@ -1,8 +1,8 @@
 """History of the subscriber table: versions, time travel, diffs, retention, schema-checked appends.
 
-The subscriber table is rebuilt from its load audit: every row belongs to the
+The subscriber table's versions follow from its load audit: every row belongs to the
 version whose load carried its batch, daily records and the later addendum
-deliveries alike. Reads at a version prune the partitions of later versions.
+deliveries alike. Reads at a version filter the delivered tables by batch.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ def subscriber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(spark, data_dir).select(*RECORD_COLUMNS).unionByName(addendum)
 
 
-def subscriber_snapshots(spark: SparkSession, data_dir: str) -> snapshots.SnapshotTable:
-    """The subscriber table written as a versioned table from its load audit."""
-    return snapshots.build(spark, subscriber_rows(spark, data_dir), load(spark, data_dir, "load_log"),
-                           workspace.new_location(spark, "subscribers"))
+def subscriber_snapshots(spark: SparkSession, data_dir: str, expired_in: str | None = None) -> snapshots.SnapshotTable:
+    """The subscriber table with its versions; ``expired_in`` is the folder where retention lists expired ones."""
+    return snapshots.SnapshotTable(subscriber_rows(spark, data_dir),
+                                   snapshots.version_log(load(spark, data_dir, "load_log")), expired_in)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, old: int = 60, new: int =
     version: the earlier one only considers rows of versions up to ``old``.
     """
     table = subscriber_snapshots(spark, data_dir)
-    table.as_of_version(old)
+    table.check(old)
     rows = table.as_of_version(new).where(F.col(KEY).isNotNull())
     order = F.struct("record_time", "record_id")
     current = rows.groupBy(KEY).agg(
@@ -103,9 +103,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str, old: int = 60, new: int =
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str, now: str = "2025-06-01 12:00:00",
-                       retention_hours: float = 168) -> DataFrame:
-    """Expire versions superseded more than the retention period before ``now``; report which are kept."""
-    return subscriber_snapshots(spark, data_dir).expire(now, retention_hours)
+                       retention_hours: float = 168, expired_in: str | None = None) -> DataFrame:
+    """Expire versions superseded more than the retention period before ``now``; report which are kept.
+
+    Expired versions are listed in the folder ``expired_in``, by default a new one;
+    readers of the table that are given the same folder refuse them.
+    """
+    return snapshots.expire(snapshots.version_log(load(spark, data_dir, "load_log")),
+                            expired_in or workspace.new_location(spark, "expired_versions"), now, retention_hours)
 
 
 def append_enforced(spark: SparkSession, data_dir: str) -> DataFrame:

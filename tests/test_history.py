@@ -29,24 +29,27 @@ def test_matches_duckdb(spark, job, sql, scale):
 
 
 def test_unknown_and_expired_versions_fail(spark, sf001):
+    from churnlake import workspace
     from churnlake.operators.snapshots import VersionError
 
-    table = history.subscriber_snapshots(spark, sf001)
+    folder = workspace.new_location(spark, "expired")
+    table = history.subscriber_snapshots(spark, sf001, folder)
     with pytest.raises(VersionError):
         table.as_of_version(100_000)
     with pytest.raises(VersionError):
         table.as_of_time("2024-12-31 00:00:00")
-    kept = {r["version"]: r["kept"] for r in table.expire("2025-06-01 12:00:00", 168).collect()}
+    kept = {r["version"]: r["kept"] for r in history.snapshot_retention(spark, sf001, expired_in=folder).collect()}
     expired = min(v for v, k in kept.items() if not k)
-    with pytest.raises(VersionError):
-        table.as_of_version(expired)
-    assert table.as_of_version(max(kept)).count() > 0
+    reopened = history.subscriber_snapshots(spark, sf001, folder)
+    with pytest.raises(VersionError, match="expired"):
+        reopened.as_of_version(expired)
+    assert reopened.as_of_version(max(kept)).count() > 0
 
 
-def test_version_read_prunes_partitions(spark, sf001):
+def test_version_read_filters_the_scan_by_batch(spark, sf001):
     table = history.subscriber_snapshots(spark, sf001)
     plan = table.as_of_version(40)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "snapshot_version" in plan.split("PartitionFilters")[1][:300]
+    assert "LessThanOrEqual(batch_id" in plan
 
 
 def test_rejected_append_changes_nothing(spark, sf001):
