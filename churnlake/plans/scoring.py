@@ -7,23 +7,30 @@ metrics use the distributed AUC of ``operators.metrics``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.columns import is_number
 from churnlake.operators import metrics
-from churnlake.operators.trees import load_ensemble, predict_column, struct_udf
+from churnlake.operators.trees import TreeEnsemble, load_ensemble, predict_column, struct_udf
 from churnlake.plans.inputs import load, records
-from churnlake.plans.tracking import version_in_stage
+from churnlake.plans.tracking import runs, version_in_stage
 from churnlake.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from churnlake.workspace import new_location
+
+
+def has_inputs() -> Column:
+    """Whether a record's numeric inputs are all present and not NaN."""
+    return reduce(and_, [is_number(c) for c in NUMERIC_COLUMNS])
 
 
 def scorable(recs: DataFrame) -> DataFrame:
     """Each distinct record whose numeric inputs are all present and not NaN."""
-    complete = F.lit(True)
-    for c in NUMERIC_COLUMNS:
-        complete = complete & is_number(c)
-    return recs.where(complete).dropDuplicates(["record_id"])
+    return recs.where(has_inputs()).dropDuplicates(["record_id"])
 
 
 def label(c: str = "churnString"):
@@ -134,6 +141,88 @@ def churn_lift_by_decile(spark: SparkSession, data_dir: str, model_name: str = "
 
 # Reference SQL (DuckDB dialect): walk each tree with a recursive query, for testing.
 
+def store_run_models(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write the trees of every registered run's model to the run's ``model_path`` below ``root``.
+
+    A run that was registered several times gives its first version by model name and number.
+    """
+    registered = load(spark, data_dir, "model_registry").groupBy("run_id").agg(
+        F.min(F.struct("model_name", "version")).alias("first"))
+    paths = runs(spark, data_dir).where(F.col("model_path").isNotNull()).select("run_id", "model_path").distinct()
+    trees = load(spark, data_dir, "model_trees")
+    for run in registered.join(paths, "run_id").collect():  # one small file per registered model
+        name, version = run["first"]
+        nodes = trees.where((F.col("model_name") == name) & (F.col("version") == version))
+        nodes.drop("model_name", "version").dropDuplicates().coalesce(1).write.parquet(f"{root}/{run['model_path']}")
+
+
+def run_model(spark: SparkSession, data_dir: str, run_id: str, root: str) -> TreeEnsemble:
+    """The model stored at a run's ``model_path`` below ``root``; raises when the run has none."""
+    run = (runs(spark, data_dir).where((F.col("run_id") == run_id) & F.col("model_path").isNotNull())
+           .select("model_path").first())
+    if run is None:
+        raise LookupError(f"run {run_id} has no stored model")
+    try:
+        nodes = spark.read.parquet(f"{root}/{run['model_path']}").toPandas()
+    except AnalysisException as missing:
+        raise LookupError(f"run {run_id} has no stored model") from missing
+    return TreeEnsemble.from_pandas(nodes)
+
+
+def score_with_run(spark: SparkSession, data_dir: str, run_id: str, root: str) -> DataFrame:
+    """Every record with the prediction of a run's model, null where a numeric input is missing."""
+    model = run_model(spark, data_dir, run_id, root)
+    return records(spark, data_dir).select(
+        "*", F.lit(run_id).alias("run_id"),
+        F.when(has_inputs(), predict_column(model, CATEGORICAL_COLUMNS)).alias("predictions"))
+
+
+def score_by_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the registered runs' models, then score all records with the run that has the smallest loss."""
+    root = new_location(spark, "run_models")
+    store_run_models(spark, data_dir, root)
+    registered = load(spark, data_dir, "model_registry").select("run_id").distinct()
+    best = (runs(spark, data_dir).where(F.col("loss").isNotNull() & F.col("model_path").isNotNull())
+            .join(registered, "run_id", "left_semi").agg(F.min(F.struct("loss", "run_id")).alias("best"))
+            .select("best.run_id").first())
+    if best["run_id"] is None:
+        raise LookupError("no registered run has a loss and a model")
+    return score_with_run(spark, data_dir, best["run_id"], root)
+
+
+def model_drift_report(spark: SparkSession, data_dir: str, model_name: str = "churn_classifier",
+                       stage: str = "Production") -> DataFrame:
+    """How far the model's numeric inputs and scores drift from the first month, for each month and measure.
+
+    ``drift`` is the Kolmogorov-Smirnov distance between a month's values and the
+    first month's. Rows are counted per distinct value first, so that the windows
+    grow with the values of a measure and not with the records.
+    """
+    version = version_in_stage(load(spark, data_dir, "model_registry"), model_name, stage)
+    utc_date = F.date_from_unix_date(F.floor(F.unix_micros("record_time") / 86_400_000_000).cast("int"))
+    month = F.date_format(utc_date, "yyyy-MM")
+    measures = [F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in NUMERIC_COLUMNS]
+    measures.append(F.struct(F.lit("predictions").alias("measure"), F.round("predictions", 6).alias("value")))
+    counts = (score_version(spark, data_dir, model_name, version)
+              .select(month.alias("month"), F.inline(F.array(*measures)))
+              .groupBy("month", "measure", "value").agg(F.count("*").alias("n")))
+    totals = counts.groupBy("month", "measure").agg(
+        F.sum("n").alias("records"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean_value"))
+    # One row per measure: its months, and how many records the first one has.
+    months = totals.groupBy("measure").agg(F.collect_set("month").alias("months"), F.min("month").alias("first_month"),
+                                           F.min_by("records", "month").alias("first_records"))
+    first = (counts.join(months, "measure").where("month = first_month")
+             .select("measure", "value", F.explode("months").alias("month"),
+                     (-F.col("n") / F.col("first_records")).alias("share")))
+    shares = (counts.join(totals, ["month", "measure"])
+              .select("measure", "value", "month", (F.col("n") / F.col("records")).alias("share")))
+    up_to = Window.partitionBy("month", "measure").orderBy("value")
+    drift = (shares.unionByName(first).groupBy("month", "measure", "value").agg(F.sum("share").alias("share"))
+             .withColumn("distance", F.abs(F.sum("share").over(up_to)))
+             .groupBy("month", "measure").agg(F.max("distance").alias("drift")))
+    return totals.join(drift, ["month", "measure"]).select("month", "measure", "records", "mean_value", "drift")
+
+
 _SCORABLE_SQL = """complete AS (
   SELECT * FROM subscriber_records
   WHERE seniorCitizen IS NOT NULL AND NOT isnan(seniorCitizen) AND tenure IS NOT NULL AND NOT isnan(tenure)
@@ -244,3 +333,38 @@ SELECT contract, sum(pos + neg) AS records, sum(pos) AS positives,
             THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
 FROM cum GROUP BY contract
 """
+
+_BEST_REGISTERED_RUN_SQL = """(
+  SELECT run_id FROM tuning_runs WHERE loss IS NOT NULL AND model_path IS NOT NULL
+    AND run_id IN (SELECT run_id FROM model_registry) ORDER BY loss, run_id LIMIT 1)"""
+
+SCORE_BY_RUN_ID_SQL = tree_scores_sql(
+    "(model_name, version) = (SELECT (model_name, version) FROM model_registry "
+    f"WHERE run_id = {_BEST_REGISTERED_RUN_SQL} ORDER BY model_name, version LIMIT 1)") + f"""
+SELECT s.*, {_BEST_REGISTERED_RUN_SQL} AS run_id, 1 / (1 + exp(-m.margin)) AS predictions
+FROM subscriber_records s LEFT JOIN margins m USING (record_id)
+"""
+
+MODEL_DRIFT_REPORT_SQL = tree_scores_sql(_PRODUCTION_SQL) + """,
+scored AS (
+  SELECT strftime(r.record_time AT TIME ZONE 'UTC', '%Y-%m') AS month, seniorCitizen, tenure, monthlyCharges,
+         totalCharges, round(1 / (1 + exp(-m.margin)), 6) AS predictions
+  FROM margins m JOIN r USING (record_id)
+), long AS (
+  UNPIVOT scored ON seniorCitizen, tenure, monthlyCharges, totalCharges, predictions INTO NAME measure VALUE value
+), grid AS (
+  SELECT m.month, v.measure, v.value FROM (SELECT DISTINCT month FROM long) m,
+         (SELECT DISTINCT measure, value FROM long) v
+), counts AS (
+  SELECT g.month, g.measure, g.value, count(l.value) AS n FROM grid g LEFT JOIN long l USING (month, measure, value)
+  GROUP BY ALL
+), shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY month, measure ORDER BY value)
+            / sum(n) OVER (PARTITION BY month, measure) AS share FROM counts
+), drifts AS (
+  SELECT s.month, s.measure, max(abs(s.share - f.share)) AS drift
+  FROM shares s JOIN shares f USING (measure, value) WHERE f.month = (SELECT min(month) FROM long) GROUP BY ALL
+)
+SELECT month, measure, count(*) AS records, avg(value) AS mean_value, any_value(drift) AS drift
+FROM long JOIN drifts USING (month, measure) GROUP BY month, measure
+"""

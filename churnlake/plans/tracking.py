@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.plans.inputs import load
@@ -133,6 +133,27 @@ def version_in_stage(registry: DataFrame, model_name: str, stage: str) -> int:
     return int(row["v"])
 
 
+def registry_promotion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage change with the version's stage before it and the version that it replaced in the new stage.
+
+    ``replaced_active`` tells whether the replaced version was still in the stage.
+    """
+    of_version = Window.partitionBy("model_name", "version").orderBy("change_seq")
+    of_stage = Window.partitionBy("model_name", "stage").orderBy("change_seq")
+    entered = F.struct("version", "left_at")
+    return (load(spark, data_dir, "model_registry")
+            .withColumn("from_stage", F.lag("stage").over(of_version))
+            .withColumn("left_at", F.lead("change_seq").over(of_version))
+            .withColumn("before", F.lag(entered).over(of_stage))
+            .withColumn("before", F.when(F.col("before.version") != F.col("version"), F.col("before")))
+            .select("model_name", "change_seq", "version", "stage", "from_stage",
+                    F.col("before.version").alias("replaced_version"),
+                    F.when(F.col("before").isNotNull(),
+                           F.coalesce(F.col("before.left_at") > F.col("change_seq"), F.lit(True)))
+                    .alias("replaced_active"),
+                    "changed_at", "changed_by"))
+
+
 def model_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many split nodes and distinct trees of each model version use each feature."""
     nodes = load(spark, data_dir, "model_trees").where(F.col("feature").isNotNull())
@@ -249,3 +270,21 @@ MODEL_FEATURE_USAGE_SQL = """
 SELECT model_name, version, feature, COUNT(*) AS splits, COUNT(DISTINCT tree) AS trees
 FROM model_trees WHERE feature IS NOT NULL GROUP BY model_name, version, feature
 """
+
+REGISTRY_PROMOTION_AUDIT_SQL = """
+WITH replaced AS (
+  SELECT c.change_seq, arg_max(e.version, e.change_seq) AS version, max(e.change_seq) AS entered
+  FROM model_registry c JOIN model_registry e
+    ON e.model_name = c.model_name AND e.stage = c.stage AND e.change_seq < c.change_seq
+  GROUP BY c.change_seq
+)
+SELECT c.model_name, c.change_seq, c.version, c.stage,
+       (SELECT arg_max(e.stage, e.change_seq) FROM model_registry e
+        WHERE e.model_name = c.model_name AND e.version = c.version AND e.change_seq < c.change_seq) AS from_stage,
+       r.version AS replaced_version,
+       CASE WHEN r.version IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM model_registry e WHERE e.model_name = c.model_name AND e.version = r.version
+           AND e.change_seq > r.entered AND e.change_seq < c.change_seq) END AS replaced_active,
+       c.changed_at, c.changed_by
+FROM model_registry c LEFT JOIN replaced r ON r.change_seq = c.change_seq AND r.version <> c.version
+"""

@@ -11,6 +11,8 @@ CASES = [
     (scoring.score_udf, scoring.SCORE_UDF_SQL),
     (scoring.roc_auc, scoring.ROC_AUC_SQL),
     (scoring.auc_by_contract, scoring.AUC_BY_CONTRACT_SQL),
+    (scoring.score_by_run_id, scoring.SCORE_BY_RUN_ID_SQL),
+    (scoring.model_drift_report, scoring.MODEL_DRIFT_REPORT_SQL),
 ]
 
 
@@ -60,3 +62,8 @@ def test_lift_by_decile_covers_every_record(spark, sf001):
     assert [r["decile"] for r in out] == list(range(1, len(out) + 1))
     for hi, lo in zip(out, out[1:]):
         assert hi["min_score"] >= lo["max_score"]
+
+
+def test_run_without_stored_model_fails(spark, sf001, tmp_path):
+    with pytest.raises(LookupError):
+        scoring.score_with_run(spark, sf001, "no such run", str(tmp_path))

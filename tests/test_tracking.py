@@ -12,6 +12,7 @@ CASES = [
     (tracking.search_space_audit, tracking.SEARCH_SPACE_AUDIT_SQL),
     (tracking.model_stage_current, tracking.MODEL_STAGE_CURRENT_SQL),
     (tracking.model_feature_usage, tracking.MODEL_FEATURE_USAGE_SQL),
+    (tracking.registry_promotion_audit, tracking.REGISTRY_PROMOTION_AUDIT_SQL),
 ]
 
 
