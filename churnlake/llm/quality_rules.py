@@ -4,8 +4,11 @@ Each document is measured and held against a few rules. Failures are counted
 for each host (the ``source`` column), and each host's failure rate is shrunk
 towards the rate of all hosts with a beta prior fitted to them, so that a host
 with three documents isn't judged like one with three million. A document goes
-if it fails a base rule, or if it fails any rule on a host whose shrunk rate is
-too high. Documents that pass every rule stay, whatever their host.
+if it fails a base rule. Otherwise the host's shrunk rate is the chance, before
+reading, that a document is junk, and each failed rule raises the odds by how far
+the document is over the limit: a slight failure counts on a bad host only, a
+gross one on any usual host. Documents that pass every rule stay, whatever their
+host.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from churnlake.plans.inputs import load
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 RUN = 3
+#: A rule failed by x times its limit multiplies the odds of junk by x to this power. Where 18 % of a host's
+#: documents fail, 1.7 times the limit is enough; where 1 % do, it takes 4.7 times.
+STEEPNESS = 3
 
 
 def measured(documents: DataFrame) -> DataFrame:
@@ -37,12 +43,13 @@ def measured(documents: DataFrame) -> DataFrame:
     runs = split.select(
         "doc_id", "source", "text_hash", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.slice(F.transform("words", lambda word, at: F.xxhash64(
             word, F.get("words", at + 1), F.get("words", at + 2))),
             F.lit(1), F.greatest(F.size("words") - (RUN - 1), F.lit(0))).alias("runs"))
     some_repeat = F.size(F.array_distinct("runs")) < F.size("runs")
-    names = ["doc_id", "source", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    names = ["doc_id", "source", "text_hash", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     placed = runs.select(*names, F.when(some_repeat, F.sort_array(F.transform(
         "runs", lambda run, at: F.struct(run.alias("run"), at.alias("at"))))).alias("sorted"))
     repeats = placed.select(*names, F.sort_array(F.transform(F.filter(
@@ -58,15 +65,35 @@ def measured(documents: DataFrame) -> DataFrame:
     return repeats.select(*names, F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
 
 
-def rule_failures() -> Column:
-    """How many rules a measured document fails: symbols, word length, repeated lines, repeated runs of words."""
-    rules = [
-        10 * F.col("n_symbols") > F.col("n_words"),
-        (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 12 * F.col("n_words")),
-        F.col("n_dup_lines") >= 5,
-        5 * F.col("n_repeat_words") > F.col("n_words"),
+def _rules() -> list[tuple[Column, Column]]:
+    """Whether a measured document fails each rule, and how many times over the limit it is.
+
+    The rules: symbols, word length, repeated lines, repeated runs of words. Long texts
+    repeat some lines by nature, so the excess of lines is their share over 30 %.
+    """
+    def times(part: Column, limit: Column) -> Column:
+        return F.try_divide(part.cast("double"), limit.cast("double"))
+
+    words, chars = F.col("n_words"), F.col("word_chars")
+    return [
+        (10 * F.col("n_symbols") > words, times(10 * F.col("n_symbols"), words)),
+        ((chars < 3 * words) | (chars > 12 * words), F.greatest(times(3 * words, chars), times(chars, 12 * words))),
+        (F.col("n_dup_lines") >= 5, times(10 * F.col("n_dup_lines"), 3 * F.col("n_lines"))),
+        (5 * F.col("n_repeat_words") > words, times(5 * F.col("n_repeat_words"), words)),
     ]
-    return sum((rule.cast("int") for rule in rules), F.lit(0))
+
+
+def rule_failures() -> Column:
+    """How many rules a measured document fails."""
+    return sum((failed.cast("int") for failed, _ in _rules()), F.lit(0))
+
+
+def rule_evidence() -> Column:
+    """What the failed rules multiply the odds of junk by: 1 without a failure, never less."""
+    evidence = F.lit(1.0)
+    for failed, excess in _rules():
+        evidence *= F.when(failed, F.pow(F.greatest(excess, F.lit(1.0)), F.lit(STEEPNESS))).otherwise(1.0)
+    return evidence
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
@@ -89,15 +116,17 @@ def quality_verdicts(documents: DataFrame, max_host_rate: float = 0.5) -> DataFr
     """Measures and verdict of each document: ``base_failed``, ``failures``, ``host_rate`` and ``kept``.
 
     Documents need ``doc_id``, ``text`` and ``source``. Repeated rows are judged alike,
-    one result for each.
+    one result for each. Above ``max_host_rate`` any failed rule is enough to go; below,
+    it takes failures that raise the chance of junk above it.
     """
     judged = stored(documents.sparkSession, measured(documents).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("failures", rule_failures()), "quality")
+        .withColumn("failures", rule_failures()).withColumn("evidence", rule_evidence()), "quality")
     rates = host_rates(judged.select("source", (F.col("base_failed") | (F.col("failures") > 0)).alias("failed")))
-    bad_host = (F.col("host_rate") > max_host_rate) & (F.col("failures") > 0)
+    odds = F.col("host_rate") * F.col("evidence")
+    junk = (F.col("failures") > 0) & (odds > max_host_rate * (odds + 1 - F.col("host_rate")))
     return (judged.join(rates, judged["source"].eqNullSafe(rates["host"])).drop("host")
-            .withColumn("kept", ~F.col("base_failed") & ~bad_host))
+            .withColumn("kept", ~F.col("base_failed") & ~junk))
 
 
 def good_documents(documents: DataFrame) -> DataFrame:

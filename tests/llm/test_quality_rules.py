@@ -31,7 +31,7 @@ def test_measures_match_plain_counts(spark):
 
 
 def test_hosts_are_judged_by_all_their_documents(spark):
-    noisy, clean = sentence(1, 60).replace(" ", " # "), sentence(2, 60)
+    noisy, clean = sentence(1, 60).replace(" ", " # ", 8), sentence(2, 60)
     texts = ([(i, noisy, "bad") for i in range(40)] + [(99, clean, "bad")]
              + [(100 + i, clean, "good") for i in range(40)] + [(200, noisy, "good"), (201, noisy, None)])
     df = documents(spark, texts)
@@ -42,6 +42,20 @@ def test_hosts_are_judged_by_all_their_documents(spark):
     assert not {r.doc_id for r in kept.collect()} & set(range(40))
 
 
+def test_clear_junk_goes_whatever_its_host(spark):
+    clean = sentence(2, 60)
+    half_symbols, slight = sentence(1, 60).replace(" ", " # "), sentence(1, 60).replace(" ", " # ", 8)
+    lines = "\n".join(["the same line again"] * 6 + [sentence(i, 8) for i in range(200)])
+    # Two hosts where one document in six is too short, as on usual hosts, and one with hardly a failure.
+    texts = [(i, clean if i % 6 else "short", f"usual{i % 2}") for i in range(120)]
+    texts += [(200 + i, clean, "good") for i in range(40)]
+    texts += [(300, half_symbols, "usual0"), (301, half_symbols, "good"), (302, slight, "usual0"),
+              (303, lines, "usual1"), (304, " ".join("abcdefghij" * 8), "usual1")]
+    kept = {r.doc_id for r in good_documents(documents(spark, texts)).collect()}
+    assert not kept & {300, 301, 304}
+    assert kept >= {302, 303, *range(200, 240)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = documents(spark, [(1, sentence(1), "a"), (1, sentence(1), "a"), (None, None, None)])
     assert quality_verdicts(df).count() == 3
