@@ -23,6 +23,31 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+#: Short forms in which notices usually stand. They count word for word only, as one word tells them from others.
+SHORT_FORMS = {
+    "the mit license": "mit",
+    "mit license copyright": "mit",
+    "spdx license identifier mit": "mit",
+    "apache license 2 0": "apache-2",
+    "apache 2 0 license": "apache-2",
+    "spdx license identifier apache 2 0": "apache-2",
+    "gnu general public license version 3": "gpl-3",
+    "gnu general public license v3": "gpl-3",
+    "gnu gpl version 3": "gpl-3",
+    "gnu gpl v3": "gpl-3",
+    "under the gplv3": "gpl-3",
+    "spdx license identifier gpl 3 0": "gpl-3",
+    "under the gpl": "gpl",
+    "under the gnu gpl": "gpl",
+    "under the bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "all rights reserved": "all-rights-reserved",
+}
 #: Notices that may be quoted with changes.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -42,15 +67,16 @@ RUN = 3
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """One row for each run of words in a phrase or notice; a few hundred rows whatever the documents."""
-    rows = [(number, label, phrase, len(words) - RUN + 1, place, words[place:place + RUN])
-            for number, (text, label, phrase) in enumerate(
-                [(text, label, True) for text, label in PHRASES.items()]
-                + [(text, label, False) for text, label in NOTICES.items()])
+    """One row for each run of words in a phrase, short form or notice; a few hundred rows whatever the documents."""
+    rows = [(number, label, phrase, verbatim, len(words) - RUN + 1, place, words[place:place + RUN])
+            for number, (text, label, phrase, verbatim) in enumerate(
+                [(text, label, True, True) for text, label in PHRASES.items()]
+                + [(text, label, False, True) for text, label in SHORT_FORMS.items()]
+                + [(text, label, False, False) for text, label in NOTICES.items()])
             for words in [text.split()] for place in range(len(words) - RUN + 1)]
-    table = spark.createDataFrame(rows, "template int, label string, phrase boolean, runs int, place int, "
-                                        "words array<string>")
-    return table.select("template", "label", "phrase", "runs", "place",
+    table = spark.createDataFrame(rows, "template int, label string, phrase boolean, verbatim boolean, runs int, "
+                                        "place int, words array<string>")
+    return table.select("template", "label", "phrase", "verbatim", "runs", "place",
                         F.xxhash64(*[F.get("words", F.lit(i)) for i in range(RUN)]).alias("run"))
 
 
@@ -61,7 +87,7 @@ def license_notices(documents: DataFrame, covered: float = 0.6, drift: int = 3)
     them: ``doc_id``, ``text_hash``, ``n_words``, ``n_base``, ``first_word``,
     ``last_word``, ``base_labels``, ``labels`` and ``score``, the best covered share of
     a notice. A notice counts from a share of ``covered`` on, with its diagonals at
-    most ``drift`` words apart. Null and empty texts have no words and no labels.
+    most ``drift`` words apart, a short form only in full. Null and empty texts have no words and no labels.
     """
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(
@@ -74,17 +100,17 @@ def license_notices(documents: DataFrame, covered: float = 0.6, drift: int = 3)
             .filter(F.col("template").isNotNull() | F.coalesce("at", F.lit(0)).isin(0)))
     document = ["doc_id", "text_hash", "n_words"]
     diagonals = (hits.withColumn("begin", F.col("at") - F.col("place"))
-                 .groupBy(*document, "template", "label", "phrase", "runs", "begin")
+                 .groupBy(*document, "template", "label", "phrase", "verbatim", "runs", "begin")
                  .agg(F.collect_set("place").alias("places")))
 
     along = Window.partitionBy(*document, "template").orderBy("begin")
-    apart = F.coalesce(F.col("begin") - F.lag("begin").over(along) > drift, F.lit(True)) | F.col("phrase")
+    apart = F.coalesce(F.col("begin") - F.lag("begin").over(along) > drift, F.lit(True)) | F.col("verbatim")
     merged = (diagonals.withColumn("copy", F.sum(apart.cast("int")).over(along))
-              .groupBy(*document, "template", "label", "phrase", "runs", "copy")
+              .groupBy(*document, "template", "label", "phrase", "verbatim", "runs", "copy")
               .agg(F.min("begin").alias("begin"),
                    (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")).alias("share")))
     base = F.col("phrase") & (F.col("share") == 1)
-    found = base | (~F.col("phrase") & (F.col("share") >= covered))
+    found = F.when(F.col("verbatim"), F.col("share") == 1).otherwise(F.col("share") >= covered)
     def labels(which: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
 

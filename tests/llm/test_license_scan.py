@@ -36,5 +36,17 @@ def test_changed_notices_count_and_other_texts_do_not(spark):
     assert found[8] == ("", 0.0)
 
 
+def test_short_forms_count_word_for_word(spark):
+    short = {
+        "All rights reserved.": "all-rights-reserved", "All the rights are reserved.": "",
+        "The MIT License (MIT)": "mit", "Apache License 2.0": "apache-2", "BSD 3-Clause License": "bsd",
+        "GNU General Public License, version 3": "gpl-3", "GNU General Public License, version 2": "",
+        "Released under the GPL.": "gpl", "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Commons Attribution 4.0": "", "SPDX-License-Identifier: MIT": "mit",
+    }
+    found = {r.doc_id: (r.labels, r.n_base) for r in license_notices(documents(spark, list(short))).collect()}
+    assert found == {i: (label, 0) for i, label in enumerate(short.values())}
+
+
 def test_empty_table(spark):
     assert license_notices(documents(spark, [])).count() == 0
