@@ -2,7 +2,10 @@
 
 Strings that the patterns find are labelled examples. For each kind an automaton
 is learned from a bounded sample of them, and every other long mixed string of
-the corpus is scored by how likely its format is under these automata.
+the corpus is scored by how likely its format is under these automata. In
+``NAME=value`` the value is scored without its name; where the name tells of a
+secret, as in environment files and URL queries, a mixed value is one whatever
+its format.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from churnlake.plans.inputs import load
 #: Kinds found by pattern, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
 LEARNED = "format"
+#: Kind of mixed values whose name tells of a secret.
+NAMED = "named"
 #: Examples of each kind that an automaton is learned from.
 SAMPLE = 400
 
@@ -29,7 +34,13 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
+#: May follow "=", and has it only as padding at its end.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++=*+(?![A-Za-z0-9+/_@-])")
+_SHORTEST = 16
+_NAME = re.compile(r"(?:secret|passw(?:or)?d|token|credential|signature|(?:access|account|api|auth|encryption|master|"
+                   r"private|signing|storage)[_-]?key)[A-Za-z0-9_-]*[\"']?\x20*[:=]\x20*[\"']?\Z", re.I | re.A)
+#: Characters before a value in which its name is looked for.
+_NAME_REACH = 80
 
 
 def shape(value: str) -> str:
@@ -55,6 +66,20 @@ def _mixed(value: str) -> bool:
     return len(re.findall(r"[0-9]+|[A-Za-z]+", value)) >= 4 and any(c.isdigit() for c in value)
 
 
+def _other_secrets(text: str, taken: set[int]) -> Iterator[tuple[str, int, int, str]]:
+    """Long strings outside the ``taken`` places that their name or format may tell to be secrets."""
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        if end - start < _SHORTEST or not taken.isdisjoint(range(start, end)):
+            continue
+        # Dates and numbered words have their digits between separators, secrets among letters.
+        if (re.search(r"[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]", match[0])
+                and _NAME.search(text[max(0, start - _NAME_REACH):start])):
+            yield NAMED, start, end, match[0]
+        elif _mixed(match[0]):
+            yield LEARNED, start, end, match[0]
+
+
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                              ("value", pa.string())]))
 _FOUND_SQL = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -62,15 +87,14 @@ _FOUND_SQL = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Known secrets, and the other strings that a format may tell to be secrets."""
-    order = {kind: place for place, kind in enumerate((*KINDS, LEARNED))}
+    order = {kind: place for place, kind in enumerate((*KINDS, NAMED, LEARNED))}
     for batch in batches:
         rows = []
         for text in batch.column("text"):
             text = text.as_py() or ""
             spans = list(known_secrets(text))
             taken = {place for _, start, end, _ in spans for place in range(start, end)}
-            spans += [(LEARNED, *match.span(), match[0]) for match in _CANDIDATE.finditer(text)
-                      if taken.isdisjoint(range(*match.span())) and _mixed(match[0])]
+            spans += _other_secrets(text, taken)
             spans.sort(key=lambda span: (span[1], order[span[0]]))
             rows.append([dict(zip(("kind", "start", "end", "value"), span, strict=True)) for span in spans])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, _FOUND)], ["doc_id", "found"])
@@ -97,8 +121,9 @@ def learn_formats(examples: DataFrame, sample: int = SAMPLE) -> list[tuple[Forma
 def find_secrets(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, in code points) of each document, a row for each input row.
 
-    Spans go by start. Those of kind ``format`` were found by their format alone. Null
-    and empty texts have none, and a corpus without examples has no such spans.
+    Spans go by start. Those of kind ``named`` were found by the name before them, those
+    of kind ``format`` by their format alone. Null and empty texts have none, and a corpus
+    without examples has no spans of kind ``format``.
     """
     spark = documents.sparkSession
     found = stored(spark, documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

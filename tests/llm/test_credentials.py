@@ -49,6 +49,19 @@ def test_formats_are_told_from_ordinary_strings(spark):
     assert not any(found[i] for i in found if i != 60)
 
 
+def test_values_are_scored_without_their_names(spark):
+    # Made up for the test, as all credentials here.
+    mixed = "".join(DRAW.choices(LETTERS + LETTERS.lower(), k=18)) + "a1b/C2d+E3f4G5h6iJ7k"
+    unseen = "ASIA" + access()[4:]
+    texts = [f"{sentence(i, 20)} {access()}" for i in range(60)]
+    texts += [f"AWS_SECRET_ACCESS_KEY={mixed}", f"https://example.org/?access_key={mixed}==&page=2", f"ID={unseen}",
+              "access_key=created-2024-05-06-by-hand", f"sort={mixed}", f"aws_secret_access_key: '{mixed}'"]
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans]
+             for r in find_secrets(documents(spark, texts)).collect() if r.doc_id >= 60}
+    assert found == {60: [("named", mixed)], 61: [("named", mixed + "==")], 62: [("format", unseen)], 63: [], 64: [],
+                     65: [("named", mixed)]}
+
+
 def test_automaton_generalises_to_held_out_strings():
     seen, unseen = ([shape(access()) for _ in range(300)] for _ in range(2))
     automaton = FormatAutomaton(seen)
