@@ -10,6 +10,7 @@ with the node arrays shipped once per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,41 +110,62 @@ def margin_expression(model: TreeEnsemble, values: dict[str, Column]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-def _margins(model: TreeEnsemble, x: dict[str, np.ndarray], n: int) -> np.ndarray:
-    """Vectorised walk of every tree for n rows; x maps feature name to its values.
+class Forest:
+    """A model's trees as one set of arrays for fast walks, prepared once and sent to every task.
 
-    Position -1 marks a row that followed a missing child; it adds nothing, as
-    does a leaf without a value.
+    A missing root or child stands for a leaf without a value; such leaves add 0.
     """
-    out = np.zeros(n)
-    for t in np.unique(model.tree):
-        idx = np.flatnonzero(model.tree == t)
-        if 0 not in {int(model.node[i]) for i in idx}:
-            continue
-        pos = {int(model.node[i]): k for k, i in enumerate(idx)}
-        feat = [model.feature[i] for i in idx]
-        split = np.array([f is not None for f in feat])
-        thr = model.threshold[idx]
-
-        def child(v: float) -> int:
-            return -1 if np.isnan(v) else pos.get(int(v), -1)
-
-        left = np.array([child(v) for v in model.left[idx]], dtype=np.int64)
-        right = np.array([child(v) for v in model.right[idx]], dtype=np.int64)
-        leaf = np.nan_to_num(model.leaf[idx], nan=0.0)
-        at = np.full(n, pos[0], dtype=np.int64)
-        for _ in range(len(idx) + 1):
-            moving = (at >= 0) & split[np.maximum(at, 0)]
-            if not moving.any():
-                break
-            nxt = at.copy()
-            for k in np.unique(at[moving]):
-                rows = at == k
-                go_left = x[feat[k]][rows] < thr[k]
-                nxt[rows] = np.where(go_left, left[k], right[k])
-            at = nxt
-        out += np.where(at >= 0, leaf[np.maximum(at, 0)], 0.0)
-    return out
+
+    def __init__(self, model: TreeEnsemble) -> None:
+        self.names = model.features()
+        column = {name: i for i, name in enumerate(self.names)}
+        place = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(model.tree, model.node))}
+        self.feature = [-1 if f is None else column[f] for f in model.feature]
+        self.leaf = np.nan_to_num(model.leaf, nan=0.0).tolist()
+
+        def child(tree: int, node: float) -> int:
+            at = None if np.isnan(node) else place.get((tree, int(node)))
+            if at is None:
+                at = len(self.feature)
+                self.feature.append(-1)
+                self.leaf.append(0.0)
+            return at
+
+        sides = [(child(int(t), left), child(int(t), right)) if f is not None else (-1, -1)
+                 for t, f, left, right in zip(model.tree, model.feature, model.left, model.right)]
+        self.roots = [child(int(t), 0.0) for t in np.unique(model.tree)]
+        extra = len(self.feature) - len(sides)
+        self.left, self.right = np.array(sides + [(-1, -1)] * extra, dtype=np.int64).reshape(-1, 2).T
+        self.threshold = np.concatenate([model.threshold, np.full(extra, np.nan)])
+        self.feature = np.array(self.feature, dtype=np.int64)
+        self.leaf = np.where(self.feature < 0, self.leaf, 0.0)
+
+    def steps(self, x: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of ``x`` (a column for each of ``names``) on their way down: which rows, from where, to where."""
+        rows = np.arange(len(x))
+        at = np.full(len(x), root)
+        while True:
+            on = self.feature[at] >= 0
+            rows, at = rows[on], at[on]
+            if not len(rows):
+                return
+            below = x[rows, self.feature[at]] < self.threshold[at]  # false for null thresholds and values
+            to = np.where(below, self.left[at], self.right[at])
+            yield rows, at, to
+            at = to
+
+    def ends(self, x: np.ndarray, root: int) -> np.ndarray:
+        """The leaf that each row reaches."""
+        end = np.full(len(x), root)
+        for rows, _, to in self.steps(x, root):
+            end[rows] = to
+        return end
+
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(x))
+        for root in self.roots:
+            total += self.leaf[self.ends(x, root)]
+        return total
 
 
 def probability(margin: Column) -> Column:
@@ -160,13 +182,12 @@ def predict_column(model: TreeEnsemble, categorical: list[str]) -> Column:
 
 def model_udf(model: TreeEnsemble, categorical: list[str]):
     """A pandas UDF taking the model's feature values (in ``model.features()`` order)."""
-    names = model.features()
+    forest = Forest(model)
 
     @F.pandas_udf(T.DoubleType())
     def score(*cols: pd.Series) -> pd.Series:
-        x = {name: c.to_numpy(np.float64) for name, c in zip(names, cols)}
-        n = len(cols[0]) if cols else 0
-        return pd.Series(1.0 / (1.0 + np.exp(-_margins(model, x, n))))
+        x = np.stack([c.to_numpy(np.float64) for c in cols], axis=1)
+        return pd.Series(1.0 / (1.0 + np.exp(-forest.margins(x))))
 
     return score
 
@@ -186,6 +207,7 @@ def struct_udf(model: TreeEnsemble, categorical: list[str], required: list[str])
         return name, None
 
     bound = [parse(n) for n in names]
+    forest = Forest(model)
 
     @F.pandas_udf(T.DoubleType())
     def score(rows: pd.DataFrame) -> pd.Series:
@@ -203,7 +225,8 @@ def struct_udf(model: TreeEnsemble, categorical: list[str], required: list[str])
                 spelled = (rows[column].astype("string").str.replace(" ", "", regex=False)
                            .str.replace("(", "-", regex=False).str.replace(")", "", regex=False))
                 x[name] = (spelled == value).fillna(False).to_numpy(np.float64)
-        p = pd.Series(1.0 / (1.0 + np.exp(-_margins(model, x, n))))
+        values = np.stack([x[name] for name in names], axis=1) if names else np.zeros((n, 0))
+        p = pd.Series(1.0 / (1.0 + np.exp(-forest.margins(values))))
         return p.where(valid, None)
 
     return score

@@ -73,30 +73,34 @@ def _versions(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
     return [(r["model_name"], int(r["version"])) for r in rows]
 
 
-def _auc_per_version(spark: SparkSession, data_dir: str, bins: int) -> DataFrame:
+def _scored_by_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """Label of every scorable record and one score column for each registered version."""
     trees = load(spark, data_dir, "model_trees")
     versions = _versions(spark, data_dir)
-    base = scorable(records(spark, data_dir)).select(label().alias("label"), *NUMERIC_COLUMNS,
-                                                      *CATEGORICAL_COLUMNS)
-    scored = base.select("label", *[
+    return scorable(records(spark, data_dir)).select(label().alias("label"), *[
         predict_column(load_ensemble(trees, m, v), CATEGORICAL_COLUMNS).alias(f"p{i}")
-        for i, (m, v) in enumerate(versions)]).cache()
-    try:
-        counts = metrics.class_counts(scored, "label")
-        rows = [(m, v, metrics.auc(scored, f"p{i}", "label", bins, counts)) for i, (m, v) in enumerate(versions)]
-    finally:
-        scored.unpersist()
-    return spark.createDataFrame(rows, "model_name string, version int, auc double")
+        for i, (m, v) in enumerate(versions)]), versions
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC AUC of every registered model version on the scorable records."""
-    return _auc_per_version(spark, data_dir, bins=0)
+    """Exact ROC AUC of every registered model version on the scorable records, all in one pass."""
+    scored, versions = _scored_by_all(spark, data_dir)
+    long = scored.select("label", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("model_name"), F.lit(v).cast("int").alias("version"), F.col(f"p{i}").alias("score"))
+        for i, (m, v) in enumerate(versions)])))
+    return metrics.grouped_auc(long, ["model_name", "version"], "score", "label").select("model_name", "version", "auc")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of every model version evaluated at no more than ``bins`` score thresholds."""
-    return _auc_per_version(spark, data_dir, bins=bins)
+    scored, versions = _scored_by_all(spark, data_dir)
+    scored.cache()
+    try:
+        counts = metrics.class_counts(scored, "label")
+        rows = [(m, v, metrics.auc(scored, f"p{i}", "label", bins, counts)) for i, (m, v) in enumerate(versions)]
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(rows, "model_name string, version int, auc double")
 
 
 def auc_by_contract(spark: SparkSession, data_dir: str, model_name: str = "churn_classifier",
@@ -105,8 +109,7 @@ def auc_by_contract(spark: SparkSession, data_dir: str, model_name: str = "churn
     version = version_in_stage(load(spark, data_dir, "model_registry"), model_name, stage)
     scored = score_version(spark, data_dir, model_name, version).select(
         "contract", "predictions", label().alias("label"))
-    rows = metrics.grouped_auc(scored, ["contract"], "predictions", "label")
-    return spark.createDataFrame(rows, "contract string, records bigint, positives bigint, auc double")
+    return metrics.grouped_auc(scored, ["contract"], "predictions", "label")
 
 
 def churn_lift_by_decile(spark: SparkSession, data_dir: str, model_name: str = "churn_classifier",
