@@ -15,7 +15,7 @@ from churnlake.functions.columns import held_out, silver_indicator_name, strict_
 from churnlake.operators.current_state import latest_per_key
 from churnlake.operators.encoding import fit_vocabulary, one_hot, vocabulary_to_json
 from churnlake.plans.inputs import bronze_rows, records
-from churnlake.plans.lakehouse import new_lakehouse
+from churnlake.plans.lakehouse import lakehouse
 from churnlake.sources import tables
 from churnlake.schema import CATEGORICAL_COLUMNS, KEY, LABEL, LABEL_TEXT, NUMERIC_COLUMNS
 
@@ -53,7 +53,7 @@ def build_silver(bronze: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
 def silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and register the silver feature table; its vocabulary is stored with it."""
     silver, vocabulary = build_silver(bronze_rows(spark, data_dir))
-    house = new_lakehouse(spark)
+    house = lakehouse(spark)
     tables.create_namespace(spark, house.database)
     path = tables.overwrite(silver, house.location(SILVER_TABLE))
     tables.register(spark, house.name(SILVER_TABLE), path, replace=True)
@@ -86,7 +86,7 @@ def churn_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     nulls, repeated = key_problems(features, KEY)
     if nulls or repeated:
         raise ValueError(f"feature table key {KEY}: {nulls} null and {repeated} repeated keys")
-    house = new_lakehouse(spark)
+    house = lakehouse(spark)
     tables.create_namespace(spark, house.database)
     path = tables.overwrite(features, house.location(FEATURE_TABLE))
     tables.register(spark, house.name(FEATURE_TABLE), path, comment=FEATURE_TABLE_DESCRIPTION,
@@ -107,7 +107,7 @@ def one_hot_with_vocabulary(spark: SparkSession, data_dir: str,
     recs = records(spark, data_dir)
     history = recs.where(F.col("record_time") < utc_time(fitted_before))
     vocabulary = fit_vocabulary(history, CATEGORICAL_COLUMNS)
-    house = new_lakehouse(spark)
+    house = lakehouse(spark)
     vocab_rows = [(c, v) for c, values in vocabulary.items() for v in values]
     tables.overwrite(spark.createDataFrame(vocab_rows, "column_name string, value string").coalesce(1),
                      house.location("vocabulary"))

@@ -21,7 +21,7 @@ from churnlake.operators.schema_rules import append_enforced as enforced_append
 from churnlake.operators.schema_rules import append_evolved as evolved_append
 from churnlake.operators.schema_rules import SchemaMismatch, read_evolved
 from churnlake.plans.inputs import load, records
-from churnlake.plans.lakehouse import new_lakehouse
+from churnlake.plans.lakehouse import lakehouse
 from churnlake.plans.reports import churn_counts_frame
 from churnlake.schema import KEY, RECORD_COLUMNS
 from churnlake.sources import tables
@@ -139,10 +139,10 @@ def append_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the subscriber records under a name and read them back by that name."""
-    house = new_lakehouse(spark)
+    house = lakehouse(spark, "churn_feed")
     tables.create_namespace(spark, house.database)
     path = tables.overwrite(records(spark, data_dir), house.location("subscriber_records"))
-    tables.register(spark, house.name("subscriber_records"), path)
+    tables.register(spark, house.name("subscriber_records"), path, replace=True)
     return tables.read_table(spark, house.name("subscriber_records"))
 
 

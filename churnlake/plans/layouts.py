@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlake import workspace
 from churnlake.operators import layout
 from churnlake.plans.inputs import bronze_rows, records
-from churnlake.plans.lakehouse import GOLD_TABLE, gold_frame, new_lakehouse
+from churnlake.plans.lakehouse import GOLD_TABLE, gold_frame, lakehouse
 from churnlake.schema import BRONZE_COLUMNS, RECORD_COLUMNS
 from churnlake.sources import tables
 
@@ -96,11 +96,11 @@ def skipping_effectiveness(spark: SparkSession, data_dir: str, files: int = CLUS
 def gold_layout_optimize(spark: SparkSession, data_dir: str,
                          target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the gold table into fewer files near the target size, Z-ordered on customerID and tenure, and cache it."""
-    house = new_lakehouse(spark)
+    house = lakehouse(spark, "churn_layout")
     tables.create_namespace(spark, house.database)
     landed = house.location(GOLD_TABLE)
     land(gold_frame(bronze_rows(spark, data_dir)), landed, LANDED_FILES)
-    tables.register(spark, house.name(GOLD_TABLE), landed)
+    tables.register(spark, house.name(GOLD_TABLE), landed, replace=True)
     total = sum(size for _, size in layout.data_files(spark, landed))
     optimized = layout.write_zordered(tables.read_path(spark, landed), CLUSTER_COLUMNS,
                                       house.location(GOLD_TABLE + "_optimized"),

@@ -12,7 +12,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlake import workspace
 from churnlake.plans.inputs import load
+from churnlake.sources import tables
 
 PARAMS = ["learning_rate", "max_depth", "min_child_weight", "subsample", "colsample_bytree",
           "gamma", "alpha", "lambda"]
@@ -185,9 +187,6 @@ def register_best_model(spark: SparkSession, data_dir: str, model_name: str = "c
     The two new registry rows are appended to the registry log; earlier rows are
     never rewritten. They carry the time and user of the registering job.
     """
-    from churnlake.plans.lakehouse import new_lakehouse
-    from churnlake.sources import tables
-
     run_table = runs(spark, data_dir)
     first = (run_table.where(F.col("parent_run_id").isNull())
              .agg(F.min_by("run_id", F.struct("start_time", "run_id")).alias("s")))
@@ -195,8 +194,7 @@ def register_best_model(spark: SparkSession, data_dir: str, model_name: str = "c
             .select("run_id", F.current_timestamp().alias("changed_at"),
                     F.lit(spark.sparkContext.sparkUser()).alias("changed_by")))
     registry = load(spark, data_dir, "model_registry")
-    house = new_lakehouse(spark)
-    log_path = house.location("model_registry")
+    log_path = workspace.new_location(spark, "model_registry")
     tables.overwrite(registry, log_path)
     seq = registry.agg(F.max("change_seq")).first()[0] or 0
     tables.append(registration_rows(registry, best, model_name), log_path)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.operators.current_state import merge_latest
-from churnlake.sources.csv import CSV_OPTIONS
+from churnlake.sources.csv import LINE_OPTIONS, LINE_SCHEMA, parsed
 from churnlake.schema import BRONZE_SCHEMA
 
 EPOCH = "epoch"
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
+def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, fmt: str = "parquet",
                 files_per_trigger: int = 1, options: dict | None = None) -> DataFrame:
     """Files landing in ``source``, oldest first, ``files_per_trigger`` files per micro-batch."""
     reader = (spark.readStream.format(fmt).schema(schema)
@@ -34,7 +34,7 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str
 def csv_stream(spark: SparkSession, source: str, schema: T.StructType = BRONZE_SCHEMA,
                files_per_trigger: int = 1) -> DataFrame:
     """CSV export files as they land, parsed under the declared schema (header skipped, nothing inferred)."""
-    return file_stream(spark, source, schema, "csv", files_per_trigger, CSV_OPTIONS)
+    return parsed(file_stream(spark, source, LINE_SCHEMA, "csv", files_per_trigger, LINE_OPTIONS), schema=schema)
 
 
 def _run(writer) -> None:

@@ -39,9 +39,10 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/churnlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def new_namespace(prefix: str = "churn") -> str:
-    """A database name no earlier run used."""
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+def lasting_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table or namespace that later runs and sessions find again under the same name."""
+    root = spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None) or shared_root(spark)
+    return f"{root.rstrip('/')}/churnlake-tables/{name}"
 
 
 def local_path(location: str) -> str | None:

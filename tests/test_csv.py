@@ -4,8 +4,10 @@ import math
 import os
 import tempfile
 
+from churnlake.plans.lakehouse import ingest_folder, lakehouse
 from churnlake.schema import BRONZE_COLUMNS
 from churnlake.sources.csv import line_problems, parse_csv_lines, read_csv_files
+from churnlake.streaming.jobs import append_to_files, csv_stream
 
 HEADER = "customer_i_d,gender,senior_citizen,partner,dependents,tenure,phone_service,multiple_lines," \
          "internet_service,online_security,online_backup,device_protection,tech_support,streaming_t_v," \
@@ -66,3 +68,25 @@ def test_only_decimal_numbers_are_numbers(spark):
     found = [r.totalCharges for r in parse_csv_lines(lines, keep=["line_no"]).orderBy("line_no").collect()]
     assert [None if v is None or math.isnan(v) else v for v in found] == [None] * 4 + [2.5, -0.5, 7.0] + [None] * 3
     assert math.isnan(found[7])
+
+
+def test_folders_keep_each_rows_file_and_a_second_load_replaces_the_first(spark, tmp_path):
+    for name, lines in (("a.csv", LINES[:2]), ("deep/b c+%é.csv", LINES[2:]), ("deep/er/empty.csv", [])):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(["anything, at all", *lines]) + "\n", encoding="utf-8")
+    house = lakehouse(spark, "folder_test")
+    for _ in range(2):
+        got = ingest_folder(spark, str(tmp_path), house)
+    files = {row["customerID"]: row["source_file"] for row in got.collect()}
+    assert got.count() == 7 and got.columns == [*BRONZE_COLUMNS, "source_file"]
+    assert files["0001-AAAAA"] == "a.csv" and files["0007-GGGGG"] == "deep/b c+%é.csv"
+
+
+def test_streams_parse_as_files_do(spark, tmp_path):
+    values = ["1d", "0x1p3", "Inf", "2.5"]
+    line = "c{},Male,0,No,No,3,Yes,No,DSL,No,No,No,No,No,No,Two year,No,Mailed check,30,{},No"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.csv").write_text("\n".join([HEADER, *[line.format(i, v) for i, v in enumerate(values)]]), encoding="utf-8")
+    append_to_files(csv_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    found = {row["customerID"]: row["totalCharges"] for row in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert found == {"c0": None, "c1": None, "c2": None, "c3": 2.5}
