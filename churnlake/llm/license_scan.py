@@ -5,7 +5,8 @@ of equal runs in a small set of notices. A hit at document word p and notice
 word q votes for the diagonal p - q, the place where the notice would begin.
 A full set of votes on one diagonal is a verbatim copy. Votes on neighbouring
 diagonals come from copies with words added or left out; they are merged and
-verified by the share of the notice that they cover.
+verified: by the share of the notice that they cover, and by the words that tell
+its licence from others, which must all be there.
 """
 
 from __future__ import annotations
@@ -48,35 +49,50 @@ SHORT_FORMS = {
     "creative commons attribution non commercial": "cc-by-nc",
     "all rights reserved": "all-rights-reserved",
 }
-#: Notices that may be quoted with changes.
+#: Notices that may be quoted with changes, but not in the words that name the licence or tell it from similar ones.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files": "mit",
+    "documentation files": ("mit", "associated documentation files"),
     "licensed under the apache license version 2 0 you may not use this file except in compliance with the "
-    "license": "apache-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
+    "license": ("apache-2", "apache license version 2"),
+    "licensed under the gnu general public license version 3": ("gpl-3", "gnu general public license version 3"),
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license": "gpl",
+    "public license": ("gpl", "the gnu general public license"),
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+    "public license": ("lgpl", "gnu lesser general public license"),
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+    "public license": ("agpl", "gnu affero general public license"),
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met": "bsd",
-    "licensed under a creative commons attribution noncommercial": "cc-by-nc",
-    "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
+    "the following conditions are met": ("bsd", "source and binary forms"),
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": ("isc", "with or without fee"),
+    "this source code form is subject to the terms of the mozilla public license v 2 0": (
+        "mpl-2", "mozilla public license v 2"),
+    "licensed under a creative commons attribution noncommercial": (
+        "cc-by-nc", "creative commons attribution noncommercial"),
+    "all rights reserved no part of this publication may be reproduced": ("all-rights-reserved", "all rights reserved"),
 }
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RUN = 3
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """One row for each run of words in a phrase, short form or notice; a few hundred rows whatever the documents."""
-    rows = [(number, label, phrase, verbatim, len(words) - RUN + 1, place, words[place:place + RUN])
-            for number, (text, label, phrase, verbatim) in enumerate(
-                [(text, label, True, True) for text, label in PHRASES.items()]
-                + [(text, label, False, True) for text, label in SHORT_FORMS.items()]
-                + [(text, label, False, False) for text, label in NOTICES.items()])
-            for words in [text.split()] for place in range(len(words) - RUN + 1)]
+    """One row for each run of words in a phrase, short form or notice; a few hundred rows whatever the documents.
+
+    ``needed`` has the places of the runs that a changed notice must keep.
+    """
+    texts = [(text, label, text, True, True) for text, label in PHRASES.items()]
+    texts += [(text, label, text, False, True) for text, label in SHORT_FORMS.items()]
+    texts += [(text, label, deciding, False, False) for text, (label, deciding) in NOTICES.items()]
+    rows = []
+    for number, (text, label, deciding, phrase, verbatim) in enumerate(texts):
+        words, runs = text.split(), len(text.split()) - RUN + 1
+        first = len(text[:text.index(deciding)].split())
+        needed = list(range(first, first + len(deciding.split()) - RUN + 1))
+        rows += [(number, label, phrase, verbatim, runs, needed, place, words[place:place + RUN]) for place in range(runs)]
     table = spark.createDataFrame(rows, "template int, label string, phrase boolean, verbatim boolean, runs int, "
-                                        "place int, words array<string>")
-    return table.select("template", "label", "phrase", "verbatim", "runs", "place",
+                                        "needed array<int>, place int, words array<string>")
+    return table.select("template", "label", "phrase", "verbatim", "runs", "needed", "place",
                         F.xxhash64(*[F.get("words", F.lit(i)) for i in range(RUN)]).alias("run"))
 
 
@@ -86,8 +102,8 @@ def license_notices(documents: DataFrame, covered: float = 0.6, drift: int = 3)
     Documents need ``doc_id`` and ``text``. Returns a row for each distinct pair of
     them: ``doc_id``, ``text_hash``, ``n_words``, ``n_base``, ``first_word``,
     ``last_word``, ``base_labels``, ``labels`` and ``score``, the best covered share of
-    a notice. A notice counts from a share of ``covered`` on, with its diagonals at
-    most ``drift`` words apart, a short form only in full. Null and empty texts have no words and no labels.
+    a notice. A notice counts from a share of ``covered`` on, if it has the words that
+    name its licence, with its diagonals at most ``drift`` words apart, a short form only in full. Null and empty texts have no words and no labels.
     """
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(
@@ -99,18 +115,21 @@ def license_notices(documents: DataFrame, covered: float = 0.6, drift: int = 3)
     hits = (runs.join(F.broadcast(_templates(documents.sparkSession)), "run", "left")
             .filter(F.col("template").isNotNull() | F.coalesce("at", F.lit(0)).isin(0)))
     document = ["doc_id", "text_hash", "n_words"]
+    template = ["template", "label", "phrase", "verbatim", "runs", "needed"]
     diagonals = (hits.withColumn("begin", F.col("at") - F.col("place"))
-                 .groupBy(*document, "template", "label", "phrase", "verbatim", "runs", "begin")
+                 .groupBy(*document, *template, "begin")
                  .agg(F.collect_set("place").alias("places")))
 
     along = Window.partitionBy(*document, "template").orderBy("begin")
     apart = F.coalesce(F.col("begin") - F.lag("begin").over(along) > drift, F.lit(True)) | F.col("verbatim")
     merged = (diagonals.withColumn("copy", F.sum(apart.cast("int")).over(along))
-              .groupBy(*document, "template", "label", "phrase", "verbatim", "runs", "copy")
-              .agg(F.min("begin").alias("begin"),
-                   (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")).alias("share")))
+              .groupBy(*document, *template, "copy")
+              .agg(F.min("begin").alias("begin"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+              .withColumn("share", F.size("places") / F.col("runs")))
     base = F.col("phrase") & (F.col("share") == 1)
-    found = F.when(F.col("verbatim"), F.col("share") == 1).otherwise(F.col("share") >= covered)
+    found = F.when(F.col("verbatim"), F.col("share") == 1).otherwise(
+        (F.col("share") >= covered) & (F.size(F.array_except("needed", "places")) == 0))
+
     def labels(which: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
 

@@ -50,7 +50,7 @@ def mixture(documents: DataFrame, size: Column, total_share: float = 1.5, max_re
             weights: tuple[float, ...] = (5.0, 2.0, 1.0), seed: int = 0) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
 
-    Documents need ``doc_id``, ``text`` and ``source``; other columns pass through, but
+    Documents need ``doc_id``, ``source`` and what ``size`` is made of; other columns pass through, but
     for columns of the added names, which are replaced. Null sources are one source.
     Documents of size 0 may be taken, as they change no total. The same rows and seed
     give the same mix; equal rows are told apart only by chance and are interchangeable.
@@ -77,10 +77,11 @@ def word_count(text: str = "text") -> Column:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, columns unchanged."""
-    names = documents.columns
-    taken = mixture(documents, word_count()).filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*names)
+    """The mix itself: every document as often as it is taken, columns and their values unchanged."""
+    # A document's own columns stand in one struct, so that none can meet those of the mix.
+    apart = documents.select("doc_id", "source", word_count().alias("words"), F.struct("*").alias("document"))
+    taken = mixture(apart, F.col("words")).filter("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

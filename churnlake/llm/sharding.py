@@ -80,10 +80,10 @@ def with_shards(documents: DataFrame, shards: int) -> DataFrame:
     keys = stored(documents.sparkSession, documents.select(sort_key().alias("key"), document_bytes().alias("size")),
                   "shard_keys")
     boundaries = shard_boundaries(keys, shards)
-    shard = F.lit(0)
+    key, shard = sort_key(), F.lit(0)
     for boundary in boundaries:
-        shard = shard + (F.col("_key") >= boundary).cast("int")
-    return documents.withColumn("_key", sort_key()).withColumn("shard", shard).drop("_key")
+        shard = shard + (key >= boundary).cast("int")
+    return documents.withColumn("shard", shard)
 
 
 def dealt_out(documents: DataFrame, shards: int, files_per_shard: int = 64) -> DataFrame:

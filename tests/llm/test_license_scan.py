@@ -48,5 +48,28 @@ def test_short_forms_count_word_for_word(spark):
     assert found == {i: (label, 0) for i, label in enumerate(short.values())}
 
 
+def test_notices_of_similar_licences_are_told_apart(spark):
+    changed = "This program is free software: you may redistribute it and/or modify it under the terms of the GNU {}"
+    texts = {
+        "Licensed under a Creative Commons Attribution 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under the GNU General Public License version 2": "",
+        "Licensed under the GNU Lesser General Public License version 3": "",
+        changed.format("General Public License"): "gpl", changed.format("Lesser General Public License"): "lgpl",
+        changed.format("Affero General Public License"): "agpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted": "isc",
+        "Permission is hereby granted, at no cost and free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files": "mit",
+        "Licensed under the Apache License, Version 2.0; you may never use this file except in compliance with the "
+        "License": "apache-2",
+        "Licensed under the Apache License, Version 1.1; you may not use this file except in compliance with the License": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    }
+    found = {r.doc_id: r.labels for r in license_notices(documents(spark, list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_empty_table(spark):
     assert license_notices(documents(spark, [])).count() == 0

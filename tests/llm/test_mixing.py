@@ -2,7 +2,10 @@ import re
 
 from made_up import ODD, documents, sentence
 
+from pyspark.sql import functions as F
+
 from churnlake.llm.mixing import mixed_documents, mixture, word_count
+from churnlake.llm.sharding import dealt_out, with_shards
 
 
 def targets(sizes, share=1.5, most=2, weights=(5, 2, 1)):
@@ -46,3 +49,12 @@ def test_repeats_and_columns(spark):
     assert mixed.columns == df.columns
     assert mixed.count() >= 3
     assert mixed_documents(documents(spark, [])).count() == 0
+
+
+def test_columns_named_like_those_of_the_mix_keep_their_values(spark):
+    names = ["size", "target", "copies", "copy", "place", "source_size", "document", "words", "_part", "_tie", "_step", "_key"]
+    df = documents(spark, [(i, sentence(i, 9), "s") for i in range(40)]).drop("size", "shard", "kept")
+    df = df.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    for result in (mixed_documents(df), with_shards(df, 3).drop("shard"), dealt_out(df, 3).drop("shard")):
+        assert result.columns == df.columns
+        assert set(result.collect()) == set(df.collect())
