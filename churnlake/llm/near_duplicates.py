@@ -164,8 +164,8 @@ def _central_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("id", "c.centre").alias("a"), F.greatest("id", "c.centre").alias("b")).distinct())
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that may be similar enough, by their rarest shingles."""
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each member, of which similar sets share one, with their places from the rarest on."""
     spark = members.sparkSession
     nodes = stored(spark, members.select("id", "component").distinct(), "open_documents")
     owned = stored(spark, sets.join(nodes, "id").select("id", "component", F.size("shingles").alias("n"),
@@ -175,17 +175,34 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
               .agg(F.sort_array(F.collect_set(F.struct("owners", "shingle"))).alias("ranked"))
               .withColumn("alone", F.col("n") - F.size("ranked")))
     # Places count from the rarest shingle on; those that nobody shares come first and pair nobody.
-    rare = stored(spark, ranked.select("id", "component", "n", "alone", F.posexplode("ranked").alias("at", "one"))
+    return stored(spark, ranked.select("id", "component", "n", "alone", F.posexplode("ranked").alias("at", "one"))
                   .select("id", "component", "n", (F.col("at") + F.col("alone")).alias("place"),
                           F.col("one.shingle").alias("shingle"))
                   .filter(100 * F.col("place") <= (100 - percent) * F.col("n")), "rare_shingles")
-    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "place")])
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different components that may be similar enough."""
+    joined = _joined_prefixes(_rare_shingles(members, sets, percent), percent)
     # Similar sets have `common` shingles in common, so one of them comes before the last `common` of each.
     common = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
-    return (rare.join(other, "shingle")
-            .filter((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-                    & (F.col("place") <= F.col("n") - common) & (F.col("other_place") <= F.col("other_n") - common))
-            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
+    return (joined.filter((F.col("component") != F.col("other_component"))
+                          & (F.col("place") <= F.col("n") - common) & (F.col("other_place") <= F.col("other_n") - common))
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+
+
+def _joined_prefixes(rare: DataFrame, percent: int) -> DataFrame:
+    """Smaller sets joined with larger ones by their rarest shingles.
+
+    A set shares more of its shingles with a similar one that is larger than with one that is
+    smaller: at 80 %, eight ninths and not four fifths. So the smaller set's first ninth is enough.
+    Pages of one template that fall just short of similar have more than that to themselves,
+    and don't meet.
+    """
+    smaller = rare.filter((100 + percent) * F.col("place") <= (100 - percent) * F.col("n"))
+    larger = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "place")])
+    return smaller.join(larger, "shingle").filter(
+        (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("id") < F.col("other_id"))))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -4,7 +4,8 @@ import re
 import pytest
 from made_up import LOWER, ODD, documents, sentence
 
-from churnlake.llm.near_duplicates import near_duplicates, without_near_duplicates
+from churnlake.llm.near_duplicates import (_joined_prefixes, _rare_shingles, _remaining_pairs, near_duplicates,
+                                           without_near_duplicates)
 
 
 def brute_force(texts, size, percent):
@@ -53,6 +54,18 @@ def test_groups_match_all_pairs(spark):
     assert found == brute_force(list(enumerate(texts)), 4, 80)
 
 
+@pytest.mark.parametrize("pages", [60, 240])
+def test_pages_of_one_template_meet_only_if_similar(spark, pages):
+    """Pages share 84 of 100 shingles, so any two are 72 % similar; three pairs of pages are closer."""
+    own = {page: range(1000 * (page + 1), 1000 * (page + 1) + 16) for page in range(pages)}
+    for page in (1, 3, 5):
+        own[page] = [*own[page - 1]][:12] + [*own[page]][:4]
+    sets = spark.createDataFrame([(page, [*range(84), *own[page]]) for page in range(pages)], "id long, shingles array<long>")
+    members = sets.selectExpr("id", "id AS component")
+    assert sorted(map(tuple, _remaining_pairs(members, sets, 80).collect())) == [(0, 1), (2, 3), (4, 5)]
+    assert _joined_prefixes(_rare_shingles(members, sets, 80), 80).count() <= pages
+
+
 def test_repeated_and_missing_ids(spark):
     text = sentence(5)
     df = documents(spark, [(1, text, "a"), (1, text, "a"), (2, text, None), (None, text, "a"), (7, None, "a")])
