@@ -4,7 +4,7 @@ import math
 import os
 import tempfile
 
-from churnlake.plans.lakehouse import ingest_folder, lakehouse
+from churnlake.plans.lakehouse import ingest_folder, lakehouse, rebuild
 from churnlake.schema import BRONZE_COLUMNS
 from churnlake.sources.csv import line_problems, parse_csv_lines, read_csv_files
 from churnlake.streaming.jobs import append_to_files, csv_stream
@@ -90,3 +90,15 @@ def test_streams_parse_as_files_do(spark, tmp_path):
     append_to_files(csv_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     found = {row["customerID"]: row["totalCharges"] for row in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert found == {"c0": None, "c1": None, "c2": None, "c3": 2.5}
+
+
+def test_rebuilding_twice_leaves_one_namespace_with_the_last_runs_rows(spark):
+    house = lakehouse(spark, "rebuild_test")
+    for count in (5, 2):
+        lines = spark.createDataFrame([("x.csv", i + 1, text) for i, text in enumerate([HEADER, *LINES[:count]])],
+                                      "file_name string, line_no bigint, line string")
+        counts = rebuild(spark, lines, house).collect()
+    assert {tuple(row) for row in counts} == {("bronze_customers", 2), ("gold_customers", 2)}
+    assert spark.read.parquet(house.location("bronze_customers")).count() == 2
+    names = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
+    assert [name for name in names if name.startswith("rebuild_test")] == ["rebuild_test"]
