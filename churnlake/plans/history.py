@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlake import workspace
 from churnlake.functions.columns import utc_time
 from churnlake.operators import snapshots
-from churnlake.operators.current_state import merge_latest
+from churnlake.operators.keyed_table import KeyedTable, buckets_for
 from churnlake.operators.schema_rules import append_enforced as enforced_append
 from churnlake.operators.schema_rules import append_evolved as evolved_append
 from churnlake.operators.schema_rules import SchemaMismatch, read_evolved
@@ -154,19 +154,16 @@ def path_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each daily batch, in batch order, into a current-state table keyed by customerID.
 
-    Each merge writes a new version of the table to its own folder, so a
-    version is never overwritten while it is read and reapplying a batch
-    changes nothing.
+    Each merge is a version of the table that rewrites only the buckets its customers
+    are in; reapplying a batch changes nothing.
     """
-    recs = records(spark, data_dir)
-    batch_ids = [r[0] for r in recs.select("batch_id").distinct().orderBy("batch_id").collect()]
-    base = workspace.new_location(spark, "current_state")
-    current = recs.limit(0)
-    for seq, batch_id in enumerate(batch_ids):
-        merged = merge_latest(current, recs.where(F.col("batch_id") == batch_id), KEY,
-                              ["record_time", "record_id"])
-        current = tables.read_path(spark, tables.overwrite(merged, f"{base}/v={seq:06d}"))
-    return current.select(*RECORD_COLUMNS)
+    recs = records(spark, data_dir).select(*RECORD_COLUMNS)
+    sizes = recs.groupBy("batch_id").count().orderBy("batch_id").collect()
+    current = KeyedTable(spark, workspace.new_location(spark, "current_state"), recs.schema, KEY,
+                         ["record_time", "record_id"], buckets_for(sum(size["count"] for size in sizes)))
+    for version, size in enumerate(sizes):
+        current.merge(recs.where(F.col("batch_id") == size["batch_id"]), version)
+    return current.read()
 
 
 # Reference SQL (DuckDB dialect) of the history queries, for testing.

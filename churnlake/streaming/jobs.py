@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlake.operators.current_state import merge_latest
+from churnlake.operators.keyed_table import KeyedTable
 from churnlake.sources.csv import LINE_OPTIONS, LINE_SCHEMA, parsed
 from churnlake.schema import BRONZE_SCHEMA
 
@@ -122,27 +122,12 @@ def dedup_ingest(stream: DataFrame, key: str, sink: str, checkpoint: str) -> Non
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
-def upsert_stream(spark: SparkSession, stream: DataFrame, key: str, order: list[str], sink: str,
-                  checkpoint: str) -> None:
-    """Merge every micro-batch into a current-state table keyed by ``key``.
+def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Merge every micro-batch into a current-state table, as the version with the micro-batch's number.
 
-    Micro-batch n reads the state written by the newest earlier micro-batch and
-    writes the merged state to its own folder; a replayed micro-batch rewrites
-    the same folder with the same result.
+    A replayed micro-batch is merged into the versions before it again, with the same result.
     """
-    schema = stream.schema
-
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        current = spark.createDataFrame([], schema)
-        try:
-            versions = spark.read.parquet(sink)
-            earlier = versions.where(F.col(EPOCH) < epoch_id).agg(F.max(EPOCH)).first()[0]
-            if earlier is not None:
-                current = versions.where(F.col(EPOCH) == earlier).drop(EPOCH)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-        merged = merge_latest(current, batch.where(F.col(key).isNotNull()), key, order)
-        merged.write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
+        table.merge(batch, epoch_id)
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
