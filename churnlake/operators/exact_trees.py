@@ -13,15 +13,15 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnlake import workspace
 from churnlake.operators.boosting import TIE_TOLERANCE, BoostParams, leaf_value
+from churnlake.operators.running import below_each_value, value_range
 
 RANGES = 100
 CHECKPOINT_EVERY = 10
-_SUMS = ("g", "h", "n")
 
 
 @dataclass
@@ -51,31 +51,23 @@ def _score(g: Column, h: Column, p: BoostParams) -> Column:
     return F.try_divide(shrunk * shrunk, h + p.reg_lambda)
 
 
-def value_sums(rows: DataFrame, bounds: list[list[float]]) -> DataFrame:
-    """Sums g, h and n by node, feature and value; ``range`` is the value's place among the feature's ``bounds``.
+def value_sums(rows: DataFrame, ranges: Column) -> DataFrame:
+    """Sums g, h and n by node, feature and value, and the value's range.
 
     ``rows`` has ``node``, ``g``, ``h`` and the features as the array ``x``.
     """
-    cuts = F.from_json(F.lit(json.dumps(bounds)), "array<array<double>>")
     return (rows.select("node", "g", "h", F.posexplode("x").alias("feature", "value"))
             .groupBy("node", "feature", "value").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.count("*").alias("n"))
-            .withColumn("range", F.size(F.filter(cuts[F.col("feature")], lambda cut: cut <= F.col("value")))))
+            .withColumn("range", ranges))
 
 
 def best_splits(cells: DataFrame, p: BoostParams) -> dict[int, Row]:
-    """The best split of each node that has one: feature, value, gain, left sums (g, h, n) and the node's (all_g, ...)."""
-    smaller = Window.partitionBy("node", "feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("node", "feature")
-    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (cells.groupBy("node", "feature", "range").agg(*[F.sum(s).alias(s) for s in _SUMS])
-              .select("node", "feature", "range", *[F.sum(s).over(whole).alias(f"all_{s}") for s in _SUMS],
-                      *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"earlier_{s}") for s in _SUMS]))
-    left = {s: F.col(f"earlier_{s}") + F.coalesce(F.sum(s).over(smaller), F.lit(0)) for s in _SUMS}
-    sides = (cells.select("node", "feature", "range", "value", *_SUMS).join(ranges, ["node", "feature", "range"])
-             .select("node", "feature", "value", *[f"all_{s}" for s in _SUMS], *[left[s].alias(s) for s in _SUMS]))
-    right_h = F.col("all_h") - F.col("h")
-    allowed = (F.col("n") > 0) & (F.col("h") >= p.min_child_weight) & (right_h >= p.min_child_weight)
-    gain = (_score(F.col("g"), F.col("h"), p) + _score(F.col("all_g") - F.col("g"), right_h, p)
+    """The best split of each node that has one: feature, value, gain, and sums below the value and of the whole node."""
+    sides = below_each_value(cells, ["node", "feature"], "value", "range", ["g", "h", "n"])
+    left_h = F.col("below_h")
+    right_h = F.col("all_h") - left_h
+    allowed = (F.col("below_n") > 0) & (left_h >= p.min_child_weight) & (right_h >= p.min_child_weight)
+    gain = (_score(F.col("below_g"), left_h, p) + _score(F.col("all_g") - F.col("below_g"), right_h, p)
             - _score(F.col("all_g"), F.col("all_h"), p)) / 2 - p.gamma
     scored = sides.where(allowed).withColumn("gain", gain).where("gain > 0").persist()
     top = {row["node"]: row["top"] for row in scored.groupBy("node").agg(F.max("gain").alias("top")).collect()}
@@ -100,10 +92,7 @@ def fit_exact(df: DataFrame, features: list[str], label: str, p: BoostParams) ->
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores)
     start = rows = rows.persist()
-    shares = [q / RANGES for q in range(1, RANGES)]
-    cuts = {row["feature"]: row["cuts"] for row in rows.select(F.posexplode("x").alias("feature", "value"))
-            .groupBy("feature").agg(F.percentile_approx("value", shares).alias("cuts")).collect()}
-    bounds = [sorted(set(cuts.get(i, []))) for i in range(len(features))]
+    ranges = value_range(rows.select(F.posexplode("x").alias("feature", "value")), "feature", "value", RANGES)
     trees = []
     for round_no in range(1, p.rounds + 1):
         chance = 1 / (1 + F.exp(-F.col("margin")))
@@ -111,7 +100,7 @@ def fit_exact(df: DataFrame, features: list[str], label: str, p: BoostParams) ->
         tree, level = [Node(0)], [0]
         while level:
             placed = graded.withColumn("node", _reached(tree, "node")).where(F.col("node").isin(level))
-            cells = value_sums(placed, bounds).persist()
+            cells = value_sums(placed, ranges).persist()
             best = best_splits(cells, p) if p.max_depth else {}
             cells.unpersist()
             level = [child for at in level if at in best for child in _divide(tree, at, best[at], p)]
@@ -131,6 +120,6 @@ def _divide(tree: list[Node], at: int, best: Row, p: BoostParams) -> list[int]:
     node = tree[at]
     node.feature, node.threshold, node.gain, node.leaf = best["feature"], best["value"], best["gain"], None
     node.left, node.right = len(tree), len(tree) + 1
-    sides = [(best["g"], best["h"]), (best["all_g"] - best["g"], best["all_h"] - best["h"])]
+    sides = [(best["below_g"], best["below_h"]), (best["all_g"] - best["below_g"], best["all_h"] - best["below_h"])]
     tree += [Node(node.depth + 1, leaf=leaf_value(g, h, p)) for g, h in sides]
     return [node.left, node.right] if node.depth + 1 < p.max_depth else []

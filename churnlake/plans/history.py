@@ -169,7 +169,7 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) of the history queries, for testing.
 
 _COLUMNS = ", ".join(RECORD_COLUMNS)
-_VERSIONS_SQL = f"""
+VERSIONS_SQL = f"""
 WITH v AS (
   SELECT row_number() OVER (ORDER BY finished_at, load_id) - 1 AS version, load_id, batch_id, operation,
          finished_at AS loaded_at
@@ -178,37 +178,37 @@ WITH v AS (
 src AS (SELECT {_COLUMNS} FROM subscriber_records UNION ALL SELECT {_COLUMNS} FROM subscriber_addendum),
 t AS (SELECT src.*, fv.version AS snapshot_version FROM src JOIN fv USING (batch_id))"""
 
-SNAPSHOT_HISTORY_SQL = _VERSIONS_SQL + """
+SNAPSHOT_HISTORY_SQL = VERSIONS_SQL + """
 SELECT v.version, v.load_id, v.batch_id, v.operation, v.loaded_at,
        (SELECT count(*) FROM src WHERE src.batch_id = v.batch_id) AS rows_added
 FROM v
 """
 
-SNAPSHOT_AS_OF_VERSION_SQL = _VERSIONS_SQL + f"""
+SNAPSHOT_AS_OF_VERSION_SQL = VERSIONS_SQL + f"""
 SELECT {_COLUMNS} FROM t WHERE snapshot_version <= 40
 """
 
-SNAPSHOT_AS_OF_TIME_SQL = _VERSIONS_SQL + f"""
+SNAPSHOT_AS_OF_TIME_SQL = VERSIONS_SQL + f"""
 SELECT {_COLUMNS} FROM t
 WHERE snapshot_version <= (SELECT max(version) FROM v WHERE loaded_at <= TIMESTAMPTZ '2025-03-10 12:00:00+00')
 """
 
-SNAPSHOT_BEFORE_APRIL_FIRST_SQL = _VERSIONS_SQL + """
+SNAPSHOT_BEFORE_APRIL_FIRST_SQL = VERSIONS_SQL + """
 SELECT (SELECT max(version) FROM v WHERE loaded_at <= TIMESTAMPTZ '2025-03-31 00:00:00+00') AS version,
        count(*) AS row_count
 FROM t WHERE snapshot_version <= (SELECT max(version) FROM v WHERE loaded_at <= TIMESTAMPTZ '2025-03-31 00:00:00+00')
 """
 
-ROW_COUNT_AS_OF_SQL = _VERSIONS_SQL + """
+ROW_COUNT_AS_OF_SQL = VERSIONS_SQL + """
 SELECT 100 AS version, count(*) AS row_count FROM t WHERE snapshot_version <= 100
 """
 
-CHURN_COUNTS_AS_OF_VERSION_SQL = _VERSIONS_SQL + """
+CHURN_COUNTS_AS_OF_VERSION_SQL = VERSIONS_SQL + """
 SELECT gender, churnString, count(churnString) AS customers FROM t WHERE snapshot_version <= 100
 GROUP BY gender, churnString
 """
 
-SNAPSHOT_DIFF_SQL = _VERSIONS_SQL + """,
+SNAPSHOT_DIFF_SQL = VERSIONS_SQL + """,
 at_new AS (SELECT customerID, arg_max(record_id, (record_time, record_id)) AS new_record_id
            FROM t WHERE snapshot_version <= 120 AND customerID IS NOT NULL GROUP BY customerID),
 at_old AS (SELECT customerID, arg_max(record_id, (record_time, record_id)) AS old_record_id
@@ -219,7 +219,7 @@ FROM at_new n LEFT JOIN at_old o USING (customerID)
 WHERE o.old_record_id IS NULL OR o.old_record_id <> n.new_record_id
 """
 
-SNAPSHOT_RETENTION_SQL = _VERSIONS_SQL + """,
+SNAPSHOT_RETENTION_SQL = VERSIONS_SQL + """,
 c AS (SELECT *, lead(loaded_at) OVER (ORDER BY version) AS next_loaded
       FROM v WHERE loaded_at <= TIMESTAMPTZ '2025-06-01 12:00:00+00')
 SELECT version, loaded_at,

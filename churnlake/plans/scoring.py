@@ -277,7 +277,7 @@ SELECT r.record_id, r.customerID, 1 / (1 + exp(-m.margin)) AS predictions
 FROM margins m JOIN r USING (record_id)
 """
 
-_PRODUCTION_SQL = """(model_name, version) IN (
+PRODUCTION_SQL = """(model_name, version) IN (
   SELECT ('churn_classifier', max(version)) FROM (
     SELECT model_name, version, arg_max(stage, change_seq) AS stage FROM model_registry GROUP BY ALL)
   WHERE model_name = 'churn_classifier' AND stage = 'Production')"""
@@ -319,7 +319,7 @@ SELECT model_name, version,
 FROM cum GROUP BY model_name, version
 """
 
-AUC_BY_CONTRACT_SQL = tree_scores_sql(_PRODUCTION_SQL) + """,
+AUC_BY_CONTRACT_SQL = tree_scores_sql(PRODUCTION_SQL) + """,
 scored AS (
   SELECT r.contract, m.margin, CASE r.churnString WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS label
   FROM margins m JOIN r USING (record_id)
@@ -348,7 +348,7 @@ SELECT s.*, {_BEST_REGISTERED_RUN_SQL} AS run_id, 1 / (1 + exp(-m.margin)) AS pr
 FROM subscriber_records s LEFT JOIN margins m USING (record_id)
 """
 
-MODEL_DRIFT_REPORT_SQL = tree_scores_sql(_PRODUCTION_SQL) + """,
+MODEL_DRIFT_REPORT_SQL = tree_scores_sql(PRODUCTION_SQL) + """,
 scored AS (
   SELECT strftime(r.record_time AT TIME ZONE 'UTC', '%Y-%m') AS month, seniorCitizen, tenure, monthlyCharges,
          totalCharges, round(1 / (1 + exp(-m.margin)), 6) AS predictions

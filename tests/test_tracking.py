@@ -3,7 +3,7 @@
 import pytest
 from compare import assert_same, data_dir
 
-from churnlake.plans import tracking
+from churnlake.plans import lineage, tracking
 
 CASES = [
     (tracking.run_metrics, tracking.RUN_METRICS_SQL),
@@ -13,6 +13,7 @@ CASES = [
     (tracking.model_stage_current, tracking.MODEL_STAGE_CURRENT_SQL),
     (tracking.model_feature_usage, tracking.MODEL_FEATURE_USAGE_SQL),
     (tracking.registry_promotion_audit, tracking.REGISTRY_PROMOTION_AUDIT_SQL),
+    (lineage.model_lineage, lineage.MODEL_LINEAGE_SQL),
 ]
 
 
