@@ -48,7 +48,8 @@ def profiled(df: DataFrame, numbers: list[str]) -> DataFrame:
     names = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
     return (names.join(summary, "column_name", "left").join(medians, "column_name", "left")
             .select("column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("null_count", "nan_count", "distinct_count")],
-                    "min_value", "mean_value", "median_value", "max_value", F.col("top.text").alias("top_value"), (-F.col("top.n")).alias("top_count")))
+                    "min_value", "mean_value", "median_value", "max_value", F.col("top.text").alias("top_value"),
+                    (-F.col("top.n")).alias("top_count")))
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
