@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Strings drawn for each bucket of a clustering column, to find the buckets' bounds.
+SAMPLE_PER_BUCKET = 64
 ZKEY = "_zkey"
 
 
@@ -52,27 +54,43 @@ def compact(spark: SparkSession, path: str, new_path: str, target_bytes: int = T
     return new_path
 
 
-def order_key(c: Column, dtype: T.DataType) -> Column:
-    """A double that orders like the column: numbers as they are, strings by their first six bytes."""
-    if isinstance(dtype, T.StringType):
-        head = F.substring(F.encode(c, "UTF-8"), 1, 6)
-        return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
-    return c.cast("double")
+def string_bounds(df: DataFrame, column: str, buckets: int) -> list[str]:
+    """Up to ``buckets`` - 1 strings that cut the column into ranges of about equally many rows.
+
+    They are quantiles of a random sample of ``SAMPLE_PER_BUCKET`` rows for each bucket, as whole strings.
+    """
+    sample = df.select(column).where(F.col(column).isNotNull()).orderBy(F.rand(0)).limit(buckets * SAMPLE_PER_BUCKET)
+    values = sorted(row[0] for row in sample.collect())
+    return sorted({values[len(values) * q // buckets] for q in range(1, buckets)}) if values else []
+
+
+def _place(value: Column, bounds: list[str], first: int = 0) -> Column:
+    """How many ``bounds`` are at or below ``value``, by halving."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return (F.when(value < bounds[middle], _place(value, bounds[:middle], first))
+            .otherwise(_place(value, bounds[middle + 1:], first + middle + 1)))
 
 
 def zorder_key(df: DataFrame, columns: list[str], bits: int = 8, relative_error: float = 0.001) -> DataFrame:
     """Add ``_zkey``: the bits of each column's quantile bucket interleaved, the first column taking the higher bit.
 
-    Bucket bounds are approximate quantiles (one sketch per column per task);
-    nulls and NaN fall in bucket 0.
+    Bucket bounds are approximate quantiles, of numbers from one sketch per column and task, of strings
+    from a sample; nulls and NaN fall in bucket 0.
     """
     buckets = 1 << bits
-    keyed = df.select("*", *[order_key(F.col(c), df.schema[c].dataType).alias(f"_k{i}")
-                             for i, c in enumerate(columns)])
     probs = [q / buckets for q in range(1, buckets)]
-    bounds = keyed.approxQuantile([f"_k{i}" for i in range(len(columns))], probs, relative_error)
-    for i, b in enumerate(bounds):
-        splits = [-math.inf] + sorted(set(x for x in b if not math.isnan(x))) + [math.inf]
+    texts = [isinstance(df.schema[c].dataType, T.StringType) for c in columns]
+    numbers = {c: f"_k{i}" for i, c in enumerate(columns) if not texts[i]}
+    keyed = df.select("*", *[F.col(c).cast("double").alias(k) for c, k in numbers.items()])
+    bounds = dict(zip(numbers.values(), keyed.approxQuantile(list(numbers.values()), probs, relative_error) if numbers else []))
+    for i, c in enumerate(columns):
+        if texts[i]:
+            place = F.when(F.col(c).isNull(), 0).otherwise(_place(F.col(c), string_bounds(df, c, buckets)))
+            keyed = keyed.withColumn(f"_b{i}", place.cast("long"))
+            continue
+        splits = [-math.inf] + sorted(set(x for x in bounds[f"_k{i}"] if not math.isnan(x))) + [math.inf]
         keyed = Bucketizer(splits=splits, inputCol=f"_k{i}", outputCol=f"_b{i}",
                            handleInvalid="keep").transform(keyed)
         keyed = keyed.withColumn(

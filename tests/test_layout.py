@@ -88,3 +88,16 @@ def test_skipping_improves_after_clustering(spark, sf001):
     for r in rows.values():
         assert r["files_after"] <= r["files_before"]
     assert rows["customerID lookup, average"]["files_after"] < rows["customerID lookup, average"]["files_before"]
+
+
+def test_strings_with_a_common_prefix_are_clustered(spark):
+    from churnlake import workspace
+
+    rows = [(f"subscriber-{i * 7919 % 4000:05d}", float(i % 50)) for i in range(4000)] + [(None, 1.0), ("", 2.0)]
+    df = spark.createDataFrame(rows, "k string, n double").repartition(4)
+    path = layout.write_zordered(df, ["k", "n"], workspace.new_location(spark, "z"), 16)
+    stored = spark.read.parquet(path)
+    ranges = [r for r in layout.column_ranges(stored, "k") if r[0]]
+    touched = [layout.range_files_touched(k, k, ranges) for k, _ in rows if k]
+    assert sum(touched) / len(touched) <= len(ranges) / 2
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
