@@ -125,8 +125,11 @@ def count_tokens(files: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS
               .withColumn("rests", F.coalesce(F.sum("rest").over(earlier), F.lit(0)))
               .withColumn("carried", F.col("rests") - F.coalesce(
                   F.max(F.when(F.col("n_ends") > 0, F.col("rests"))).over(earlier), F.lit(0))))
-    return (searched.select("file", "start", F.posexplode("lengths").alias("place", "length"))
-            .join(before.select("file", "start", "first", "carried"), ["file", "start"])
+    # A few bytes of a stored block hold many documents, so sizes on disk say little about these
+    # joins: both sides are sorted, neither is gathered in one place.
+    return (searched.select("file", "start", "lengths")
+            .join(before.select("file", "start", "first", "carried").hint("merge"), ["file", "start"])
+            .select("file", "first", "carried", F.posexplode("lengths").alias("place", "length"))
             .select("file", (F.col("first") + F.col("place")).alias("document"),
                     (F.col("length") + F.when(F.col("place") == 0, F.col("carried")).otherwise(0)).alias("n_tokens")))
 
@@ -142,4 +145,4 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
         ranks = byte_pair_ranks(source.read())
     written = write_token_files(load(spark, data_dir, "documents"), ranks)
     counts = count_tokens(written, end_of_document(ranks))
-    return written.join(counts, ["file", "document"], "left").select("doc_id", "n_tokens")
+    return written.join(counts.hint("merge"), ["file", "document"], "left").select("doc_id", "n_tokens")

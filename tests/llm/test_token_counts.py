@@ -32,3 +32,11 @@ def test_counts_match_the_tokenizer(spark):
     found = {r.doc_id: r.n_tokens for r in written.join(counts, ["file", "document"]).collect()}
     assert found == {i: len(encoding.encode_ordinary(t or "")) for i, t in enumerate(texts)}
     assert count_tokens(write_token_files(documents(spark, []), ranks), 0).count() == 0
+
+
+def test_counts_gather_no_rows_of_documents(spark, tmp_path):
+    path = tmp_path / "tokens.bin"
+    path.write_bytes(np.array([5, 0] * 3, dtype=TOKEN).tobytes())
+    found = count_tokens(spark.createDataFrame([(str(path),)], "file string"), 0, 4)
+    assert found.count() == 3
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
