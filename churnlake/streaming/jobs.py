@@ -10,15 +10,27 @@ named by its batch id, so a replayed micro-batch overwrites rather than adds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from churnlake.operators.keyed_table import KeyedTable
 from churnlake.sources.csv import LINE_OPTIONS, LINE_SCHEMA, parsed
 from churnlake.schema import BRONZE_SCHEMA
+from churnlake.workspace import local_path
 
 EPOCH = "epoch"
+# Tasks that keep the state of counts. Micro-batches are counted before their rows are dealt to
+# them, so they hold one row for each group, and every one of them writes a file each time.
+COUNTING_TASKS = 4
+_TASKS = "spark.sql.shuffle.partitions"
+_SINGLE_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_RENAMING = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, fmt: str = "parquet",
@@ -37,17 +49,42 @@ def csv_stream(spark: SparkSession, source: str, schema: T.StructType = BRONZE_S
     return parsed(file_stream(spark, source, LINE_SCHEMA, "csv", files_per_trigger, LINE_OPTIONS), schema=schema)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Session settings that hold until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _run(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, settings: dict[str, object] | None = None) -> None:
+    """Process what is available, with progress kept in ``checkpoint``.
+
+    On mounted folders Spark's default way to write progress and state starts a process for
+    each file to set its permissions, which takes longer than a small micro-batch. Writing
+    to a temporary name and renaming is as safe there.
+    """
+    spark, settings = stream.sparkSession, dict(settings or {})
+    if local_path(checkpoint) and spark.version.startswith("4.1") and spark.conf.get(_FILE_MANAGER, None) is None:
+        settings[_FILE_MANAGER] = _RENAMING
+    with _settings(spark, settings):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append every micro-batch to a Parquet table (the file sink's log makes it exactly-once)."""
-    _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").option("path", sink))
+    _run(stream, stream.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def read_epochs(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -63,8 +100,7 @@ def running_counts(stream: DataFrame, keys: list[str], counted: str, sink: str,
     def replace(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
 
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(replace))
+    _run(counts, counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, {_TASKS: COUNTING_TASKS})
 
 
 def latest_epoch(spark: SparkSession, sink: str) -> DataFrame:
@@ -74,9 +110,6 @@ def latest_epoch(spark: SparkSession, sink: str) -> DataFrame:
     return df.where(F.col(EPOCH) == newest).drop(EPOCH)
 
 
-_SINGLE_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
-
-
 def windowed_counts(spark: SparkSession, stream: DataFrame, event_time: str, window: str, delay: str,
                     sink: str, checkpoint: str) -> None:
     """Count rows per event-time window, accepting rows up to ``delay`` late; each window is written once, when it closes.
@@ -92,16 +125,8 @@ def windowed_counts(spark: SparkSession, stream: DataFrame, event_time: str, win
               .agg(F.count(F.lit(1)).alias("records"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "records"))
-    before = spark.conf.get(_SINGLE_OPERATOR, None)
-    spark.conf.set(_SINGLE_OPERATOR, "false")
-    try:
-        _run(counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", sink))
-    finally:
-        if before is None:
-            spark.conf.unset(_SINGLE_OPERATOR)
-        else:
-            spark.conf.set(_SINGLE_OPERATOR, before)
+    _run(counts, counts.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint,
+         {_SINGLE_OPERATOR: "false", _TASKS: COUNTING_TASKS})
 
 
 def score_to_files(stream: DataFrame, prediction: Column, keep: list[str], sink: str, checkpoint: str) -> None:
@@ -119,7 +144,7 @@ def dedup_ingest(stream: DataFrame, key: str, sink: str, checkpoint: str) -> Non
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.dropDuplicates([key]).write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
 
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    _run(stream, stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
@@ -130,4 +155,4 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None
     def merge(batch: DataFrame, epoch_id: int) -> None:
         table.merge(batch, epoch_id)
 
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    _run(stream, stream.writeStream.foreachBatch(merge), checkpoint)
