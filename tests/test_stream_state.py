@@ -27,3 +27,9 @@ def test_state_of_counts(spark, stream, tmp_path):
     assert {row["k"]: row["customers"] for row in found.collect()} == {"0": 34, "1": 33, "2": 33}
     assert _tasks(tmp_path / "progress") == jobs.COUNTING_TASKS < int(before)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_state_of_windows(spark, stream, tmp_path):
+    jobs.windowed_counts(spark, stream, "at", "1 hour", "100 hours", str(tmp_path / "hours"), str(tmp_path / "progress"))
+    assert spark.read.parquet(str(tmp_path / "hours")).count() == 0  # no window has closed yet
+    assert _tasks(tmp_path / "progress") == jobs.COUNTING_TASKS
