@@ -154,15 +154,17 @@ def path_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each daily batch, in batch order, into a current-state table keyed by customerID.
 
-    Each merge is a version of the table that rewrites only the buckets its customers
-    are in; reapplying a batch changes nothing.
+    Each merge is a version of the table in the buckets its customers are in; reapplying a
+    batch changes nothing. The records are split by batch first, so a merge reads its own only.
     """
     recs = records(spark, data_dir).select(*RECORD_COLUMNS)
-    sizes = recs.groupBy("batch_id").count().orderBy("batch_id").collect()
+    sizes = recs.where(F.col("batch_id").isNotNull()).groupBy("batch_id").count().orderBy("batch_id").collect()
+    batches = tables.overwrite(recs.withColumn("_batch", F.col("batch_id")).hint("rebalance", "_batch"),
+                               workspace.new_location(spark, "batches"), ["_batch"])
     current = KeyedTable(spark, workspace.new_location(spark, "current_state"), recs.schema, KEY,
                          ["record_time", "record_id"], buckets_for(sum(size["count"] for size in sizes)))
     for version, size in enumerate(sizes):
-        current.merge(recs.where(F.col("batch_id") == size["batch_id"]), version)
+        current.merge(spark.read.schema(recs.schema).parquet(f"{batches}/_batch={size['batch_id']}"), version)
     return current.read()
 
 

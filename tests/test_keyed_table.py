@@ -55,6 +55,18 @@ def test_replayed_older_and_cut_off_merges(spark):
     assert _values(_table(spark, root, first, 2)) == want
 
 
+def test_many_merges_rewrite_few_rows(spark):
+    """A row is written again each time its bucket's writes double, and stays the same for readers."""
+    root, written = workspace.new_location(spark, "keyed"), 0
+    for version in range(16):
+        batch = _rows(spark, [(f"key {version}", 5, version, "new"), ("all", 1 + version, version, f"v{version}")])
+        _table(spark, root, batch, 1).merge(batch, version)
+        written += spark.read.parquet(f"{root}/version={version}").count()
+        assert _values(_table(spark, root, batch, 1)) == sorted(
+            [("all", f"v{version}")] + [(f"key {i}", "new") for i in range(version + 1)])
+    assert written < 16 * 5  # each merge rewriting the table would write 152
+
+
 def test_empty_table_and_batch(spark):
     empty = _rows(spark, [])
     table = _table(spark, workspace.new_location(spark, "keyed"), empty)
