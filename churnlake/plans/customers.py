@@ -72,21 +72,35 @@ def customer_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer and period of unchanged contract and payment method, with the time it was valid.
 
     A record starts a period when the one before it, by record time and then
-    record id, names another plan. The last period has no end.
+    record id, names another plan. The last period has no end. Each day's records of
+    a customer are dealt out once and become one row for each run of equal plans; only
+    one row for each day is ordered over a customer's whole time.
     """
+    day = F.floor(F.unix_micros("record_time") / 86_400_000_000)
     plan = F.struct("contract", "paymentMethod")
     feed = (records(spark, data_dir).where(F.col(KEY).isNotNull())
-            .select(KEY, "record_id", "record_time", "contract", "paymentMethod").dropDuplicates(["record_id"]))
-    feed = before_each_row(feed, KEY, "record_time", ["record_id"],
-                           F.struct("record_time", "record_id", plan.alias("plan")), "previous", F.max, F.greatest)
-    starts = F.when(plan.eqNullSafe(F.col("previous.plan")), 0).otherwise(1)
-    feed = before_each_row(feed.withColumn("starts", starts), KEY, "record_time", ["record_id"], F.col("starts"),
-                           "earlier", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-    periods = (feed.groupBy(KEY, (F.col("earlier") + F.col("starts")).alias("period"), "contract", "paymentMethod")
-               .agg(F.min("record_time").alias("valid_from"), F.count("*").alias("records")))
-    following = periods.select(KEY, (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
-    return periods.join(following, [KEY, "period"], "left").select(
-        KEY, "period", "contract", "paymentMethod", "valid_from", "valid_to", "records")
+            .select(KEY, day.alias("day"), "record_time", "record_id", plan.alias("plan"))
+            .repartition(KEY, "day").distinct())
+    within = Window.partitionBy(KEY, "day").orderBy("record_time", "record_id")
+    changed = ~F.col("plan").eqNullSafe(F.lag("plan").over(within)) & (F.row_number().over(within) > 1)
+    runs = (feed.withColumn("changed", changed.cast("int")).withColumn("run", F.sum("changed").over(within))
+            .groupBy(KEY, "day", "run", "plan").agg(F.min("record_time").alias("start"), F.count("*").alias("records")))
+
+    days = Window.partitionBy(KEY).orderBy("day")
+    changes = F.col("opens") + F.col("last.run")
+    carried = (runs.groupBy(KEY, "day").agg(F.min(F.struct("run", "plan")).alias("first"), F.max(F.struct("run", "plan")).alias("last"))
+               .withColumn("opens", (~F.col("first.plan").eqNullSafe(F.lag("last.plan").over(days))).cast("int"))
+               .select(KEY, "day", "opens", (F.sum(changes).over(days) - F.col("last.run")).alias("period_of_first")))
+    period = F.col("period_of_first") + F.col("run")
+    # The start of a period is also the end of the one before it.
+    own = F.struct(period.alias("period"), "plan", "start", "records", F.lit(None).cast("timestamp").alias("end"))
+    before = F.struct((period - 1).alias("period"), F.lit(None).alias("plan"), F.lit(None).alias("start"),
+                      F.lit(0).cast("long").alias("records"), F.col("start").alias("end"))
+    starts = ((F.col("run") > 0) | (F.col("opens") == 1)) & (period > 1)
+    parts = runs.join(carried, [KEY, "day"]).select(KEY, F.inline(F.when(starts, F.array(own, before)).otherwise(F.array(own))))
+    return (parts.groupBy(KEY, "period").agg(F.max("plan").alias("plan"), F.min("start").alias("valid_from"),
+                                             F.max("end").alias("valid_to"), F.sum("records").alias("records"))
+            .select(KEY, "period", "plan.contract", "plan.paymentMethod", "valid_from", "valid_to", "records"))
 
 
 POINT_IN_TIME_TRAINING_SET_SQL = f"""

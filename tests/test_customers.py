@@ -30,3 +30,10 @@ def test_running_sum_crosses_days(spark):
     out = before_each_row(df, "key", "at", ["number"], F.lit(1), "seen", F.sum,
                           lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
     assert [r["seen"] for r in out.orderBy("number").collect()] == [0, 1, 2, 3]
+
+
+def test_plan_history_moves_records_once(spark, sf001):
+    plan = customers.customer_plan_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Records are dealt out by customer and day; what is shuffled after that are runs of equal plans.
+    assert plan.count("FileScan") <= 2
+    assert plan.count("Exchange hash") <= 5
