@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnlake import workspace
-from churnlake.operators.boosting import TIE_TOLERANCE, BoostParams, leaf_value
+from churnlake.operators.boosting import TIE_TOLERANCE, BoostParams, in_parts, leaf_value
 from churnlake.operators.running import below_each_value, value_range
 
 RANGES = 100
@@ -88,10 +88,7 @@ def fit_exact(df: DataFrame, features: list[str], label: str, p: BoostParams) ->
     workspace.shared_root(df.sparkSession)
     rows = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
                      F.col(label).cast("double").alias("y"), F.lit(0.0).alias("margin"))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    start = rows = rows.persist()
+    start = rows = in_parts(rows, df.sparkSession.sparkContext.defaultParallelism).persist()
     ranges = value_range(rows.select(F.posexplode("x").alias("feature", "value")), "feature", "value", RANGES)
     trees = []
     for round_no in range(1, p.rounds + 1):
