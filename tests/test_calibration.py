@@ -38,3 +38,8 @@ def test_laws_on_all_records(spark, sf001):
     assert (rows["calibrated"].diff().dropna() >= -1e-12).all()
     assert rows.groupby("predictions")["calibrated"].nunique().max() == 1
     assert rows["calibrated"].sum() == pytest.approx(churned)
+
+
+def test_records_are_scored_once(spark, sf001):
+    # The result reads the stored scores, not the records that would have to be scored again.
+    assert not [file for file in calibrated_churn_scores(spark, sf001).inputFiles() if "subscriber_records" in file]
