@@ -16,15 +16,16 @@ from churnlake.sources import tables
 def erase(spark: SparkSession, house: Lakehouse, table: str, requests: DataFrame, key: str = KEY) -> None:
     """Rewrite a table of ``house`` without the rows whose ``key`` is requested; all others stay, as often as before.
 
-    The remaining rows are first written to a new folder and then replace the table's files, so a run that is cut
-    off can be repeated from either copy, and no file with an erased row is left. Keys are compared exactly; rows without
-    a key stay. Repeating the same requests changes nothing.
+    The remaining rows are written once, to a new folder. Then the table's files are replaced by an empty one and the new
+    files move in, so no file with an erased row is left, and a run that is cut off there leaves all remaining rows in the
+    two folders. Keys are compared exactly; rows without a key stay. Repeating the same requests changes nothing.
     """
     place = house.location(table)
-    remaining = tables.read_path(spark, place).join(requests.select(key).distinct(), key, "left_anti")
+    stored = tables.read_path(spark, place)
+    remaining = stored.join(requests.select(key).distinct(), key, "left_anti").select(*stored.columns)
     kept = tables.overwrite(remaining, workspace.new_location(spark, f"{table}_kept"))
-    schema = tables.read_path(spark, place).schema
-    tables.overwrite(spark.read.schema(schema).parquet(kept).select(*schema.names), place)
+    tables.overwrite(spark.createDataFrame([], stored.schema), place)
+    tables.move_files(spark, kept, place)
     spark.catalog.refreshTable(house.name(table))
 
 

@@ -39,6 +39,15 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> s
     return path
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of an unpartitioned table to the folder of another one, without rewriting them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in fs.globStatus(path(f"{source}/part-*")):
+        if not fs.rename(file.getPath(), path(target, file.getPath().getName())):
+            raise OSError(f"could not move {file.getPath()} to {target}")
+
+
 def quote(name: str) -> str:
     """Backtick-quote each part of a dotted table name."""
     return ".".join(f"`{p}`" for p in name.split("."))
