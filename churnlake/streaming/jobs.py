@@ -24,9 +24,9 @@ from churnlake.schema import BRONZE_SCHEMA
 from churnlake.workspace import local_path
 
 EPOCH = "epoch"
-# Tasks that keep the state of counts. Micro-batches are counted before their rows are dealt to
-# them, so they hold one row for each group, and every one of them writes a file each time.
-COUNTING_TASKS = 4
+# Tasks that keep the state of counts. Every one of them writes files for each micro-batch, however
+# little it holds, and a micro-batch is counted where it is read: only its groups' counts come here.
+COUNTING_TASKS = 1
 _TASKS = "spark.sql.shuffle.partitions"
 _SINGLE_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"

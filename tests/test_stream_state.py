@@ -1,4 +1,4 @@
-"""Running counts keep their state in a few files, whatever the session's shuffles are set to."""
+"""Running counts keep their state in one task, whatever the session's shuffles are set to."""
 
 import os
 
@@ -33,3 +33,8 @@ def test_state_of_windows(spark, stream, tmp_path):
     jobs.windowed_counts(spark, stream, "at", "1 hour", "100 hours", str(tmp_path / "hours"), str(tmp_path / "progress"))
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 0  # no window has closed yet
     assert _tasks(tmp_path / "progress") == jobs.COUNTING_TASKS
+
+
+def test_hourly_counts_write_one_state_for_each_micro_batch(spark, stream, tmp_path):
+    jobs.windowed_counts(spark, stream, "at", "1 hour", "2 hours", str(tmp_path / "hours"), str(tmp_path / "progress"))
+    assert _tasks(tmp_path / "progress") == 1
