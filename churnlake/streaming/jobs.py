@@ -134,6 +134,15 @@ def score_to_files(stream: DataFrame, prediction: Column, keep: list[str], sink:
     append_to_files(stream.select(*keep, prediction.alias("predictions")), sink, checkpoint)
 
 
+def once_per_key(batch: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``.
+
+    Rows are dealt to tasks before they are compared. Comparing them where they are read too would
+    sort each row twice, the first time in the few tasks that read a delivery.
+    """
+    return batch.repartition(key).dropDuplicates([key])
+
+
 def dedup_ingest(stream: DataFrame, key: str, sink: str, checkpoint: str) -> None:
     """Append each micro-batch's rows once per ``key``.
 
@@ -142,7 +151,7 @@ def dedup_ingest(stream: DataFrame, key: str, sink: str, checkpoint: str) -> Non
     written to its own folder, so a replay after a restart overwrites it.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.dropDuplicates([key]).write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
+        once_per_key(batch, key).write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
 
     _run(stream, stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -1,4 +1,4 @@
-"""Running counts keep their state in one task, whatever the session's shuffles are set to."""
+"""What a micro-batch costs: counts keep their state in one task, and copies are found after one shuffle."""
 
 import os
 
@@ -38,3 +38,11 @@ def test_state_of_windows(spark, stream, tmp_path):
 def test_hourly_counts_write_one_state_for_each_micro_batch(spark, stream, tmp_path):
     jobs.windowed_counts(spark, stream, "at", "1 hour", "2 hours", str(tmp_path / "hours"), str(tmp_path / "progress"))
     assert _tasks(tmp_path / "progress") == 1
+
+
+def test_copies_are_compared_after_the_shuffle_only(spark):
+    rows = spark.range(100).select((F.col("id") % 40).alias("k"), F.lit("a").alias("v"))
+    once = jobs.once_per_key(rows, "k")
+    assert sorted(row["k"] for row in once.collect()) == list(range(40))
+    plan = jobs.once_per_key(rows, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")  # the last step stands first
